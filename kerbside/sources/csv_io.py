@@ -1,0 +1,148 @@
+"""CSV results: the project's dialect, atomic publishing, reading back.
+
+Results are written as headered, comma-separated text with no index column.
+A field holding a comma, quote or line break is quoted with quotes doubled,
+NULL is an empty field, and other values are written as they are, white
+space kept.
+
+``publish_csv`` writes into a staging folder first and renames it into place
+when complete, so a reader never sees a partial result under the final name.
+The row count travels with the result in a ``_ROW_COUNT`` file (Spark readers
+skip names starting with ``_``), which also marks the folder as one this
+library published: an existing folder without that marker is never replaced.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from kerbside.sources.extract import read_csv_table
+
+# Writer options of the project's CSV dialect.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
+}
+
+ROW_COUNT_FILE = "_ROW_COUNT"
+
+
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write ``df`` as CSV in the project's dialect, replacing ``path``.
+
+    ``single_file`` coalesces to one partition first; use it only for small
+    results such as top-k tables.
+    """
+    if single_file:
+        df = df.coalesce(1)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def read_result_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a result written by this module: by header, every column as text."""
+    return read_csv_table(spark, path, escape='"')
+
+
+class _Files:
+    """Hadoop file system calls on the driver for publishing folders."""
+
+    def __init__(self, spark: SparkSession):
+        self._jvm = spark.sparkContext._jvm
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def path(self, name: str):
+        return self._jvm.org.apache.hadoop.fs.Path(name)
+
+    def fs(self, path):
+        return path.getFileSystem(self._conf)
+
+    def exists(self, name: str) -> bool:
+        p = self.path(name)
+        return self.fs(p).exists(p)
+
+    def write_text(self, name: str, text: str) -> None:
+        p = self.path(name)
+        stream = self.fs(p).create(p, True)
+        try:
+            stream.write(bytearray(text.encode("utf-8")))
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str | None:
+        p = self.path(name)
+        fs = self.fs(p)
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            reader = self._jvm.java.io.BufferedReader(
+                self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            line = reader.readLine()
+            return None if line is None else str(line)
+        finally:
+            stream.close()
+
+    def rename(self, src: str, dst: str) -> None:
+        s, d = self.path(src), self.path(dst)
+        fs = self.fs(s)
+        parent = d.getParent()
+        if parent is not None and not fs.exists(parent):
+            fs.mkdirs(parent)
+        if not fs.rename(s, d):
+            raise OSError(f"could not move {src} to {dst}")
+
+    def delete(self, name: str) -> None:
+        p = self.path(name)
+        self.fs(p).delete(p, True)
+
+
+def published_row_count(spark: SparkSession, path: str) -> int | None:
+    """Row count of a completely published result, or None if there is none."""
+    text = _Files(spark).read_text(f"{path.rstrip('/')}/{ROW_COUNT_FILE}")
+    return None if text is None else int(text.strip())
+
+
+def publish_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
+    """Write ``df`` as CSV and move it into ``path`` only when complete.
+
+    Returns the number of rows written, observed during the write itself so
+    the result is computed once.  An earlier result published at ``path`` is
+    replaced; a folder there that this library did not publish is left alone
+    and an error is raised.
+    """
+    spark = df.sparkSession
+    files = _Files(spark)
+    final = path.rstrip("/")
+    parent, _, name = final.rpartition("/")
+    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex}"
+    if files.exists(final) and not files.exists(f"{final}/{ROW_COUNT_FILE}"):
+        raise FileExistsError(f"{final} exists and is not a published result")
+    observation = Observation(f"rows_{uuid.uuid4().hex}")
+    counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    try:
+        if single_file:
+            counted = counted.coalesce(1)
+        counted.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(staging)
+        rows = int(observation.get["rows"])
+        files.write_text(f"{staging}/{ROW_COUNT_FILE}", f"{rows}\n")
+        if files.exists(final):
+            retired = f"{staging}-replaced"
+            files.rename(final, retired)
+            files.rename(staging, final)
+            files.delete(retired)
+        else:
+            files.rename(staging, final)
+    finally:
+        if files.exists(staging):
+            files.delete(staging)
+    return rows
