@@ -121,12 +121,12 @@ LIMIT 5
 
 # --- licensed_hit_and_run -------------------------------------------------------
 
-def _licensed_drivers(persons: DataFrame) -> DataFrame:
+def licensed_drivers(persons: DataFrame) -> DataFrame:
     return persons.where((F.col("PRSN_TYPE_ID") == "DRIVER")
                          & F.col("DRVR_LIC_TYPE_ID").isin(*VALID_LICENSE_TYPES))
 
 
-def _hit_and_run_units(units: DataFrame) -> DataFrame:
+def hit_and_run_units(units: DataFrame) -> DataFrame:
     return units.where(F.col("VEH_HNR_FL") == "Y").select(*UNIT_KEY, "VEH_HNR_FL")
 
 
@@ -137,8 +137,8 @@ def licensed_hit_and_run(persons: DataFrame, units: DataFrame) -> DataFrame:
     is an inner join and not a semi join.  Columns: the person's, then
     VEH_HNR_FL.
     """
-    drivers = _licensed_drivers(persons)
-    joined = drivers.join(_hit_and_run_units(units), list(UNIT_KEY))
+    drivers = licensed_drivers(persons)
+    joined = drivers.join(hit_and_run_units(units), list(UNIT_KEY))
     return joined.select(*persons.columns, "VEH_HNR_FL")
 
 
@@ -241,11 +241,11 @@ SELECT * FROM ranked WHERE rnk = 1
 
 # --- alcohol_positive_zips ----------------------------------------------------------
 
-def _alcohol_positive(persons: DataFrame, result: str) -> DataFrame:
+def alcohol_positive_persons(persons: DataFrame, result: str) -> DataFrame:
     return persons.where(F.col("PRSN_ALC_RSLT_ID") == result)
 
 
-def _car_units(units: DataFrame, body_styles) -> DataFrame:
+def car_units(units: DataFrame, body_styles) -> DataFrame:
     return units.where(F.col("VEH_BODY_STYL_ID").isin(*body_styles))
 
 
@@ -257,8 +257,8 @@ def alcohol_positive_zips(persons: DataFrame, units: DataFrame, k: int = 5,
     Counts joined pairs, not crashes; a NULL ZIP is a group counting 0.
     ZIPs stay text, so leading zeros survive.
     """
-    counts = pair_counts(_alcohol_positive(persons, result).select(*UNIT_KEY, "DRVR_ZIP"),
-                         _car_units(units, body_styles).select(*UNIT_KEY),
+    counts = pair_counts(alcohol_positive_persons(persons, result).select(*UNIT_KEY, "DRVR_ZIP"),
+                         car_units(units, body_styles).select(*UNIT_KEY),
                          left_by=["DRVR_ZIP"])
     counted = counts.select(
         "DRVR_ZIP",
