@@ -33,7 +33,7 @@ from kerbside.operators.relational import (
 )
 from kerbside.plans.sqlparts import sql_double, sql_int, sql_level
 from kerbside.session import output_root
-from kerbside.sources.csv_io import publish_csv
+from kerbside.sources.results import publish_csv
 from kerbside.sources.extract import Extract
 
 # Licence types that count as a valid licence for the hit-and-run analysis.

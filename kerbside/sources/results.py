@@ -1,11 +1,11 @@
-"""CSV results: the project's dialect, atomic publishing, reading back.
+"""Writing results: the project's CSV dialect, atomic publishing, reading back.
 
 Results are written as headered, comma-separated text with no index column.
 A field holding a comma, quote or line break is quoted with quotes doubled,
 NULL is an empty field, and other values are written as they are, white
 space kept.
 
-``publish_csv`` writes into a staging folder first and renames it into place
+``publish`` (and ``publish_csv``) writes into a staging folder first and renames it into place
 when complete, so a reader never sees a partial result under the final name.
 The row count travels with the result in a ``_ROW_COUNT`` file (Spark readers
 skip names starting with ``_``), which also marks the folder as one this
@@ -112,8 +112,9 @@ def published_row_count(spark: SparkSession, path: str) -> int | None:
     return None if text is None else int(text.strip())
 
 
-def publish_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
-    """Write ``df`` as CSV and move it into ``path`` only when complete.
+def publish(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None,
+            single_file: bool = False, partition_by: tuple[str, ...] = ()) -> int:
+    """Write ``df`` and move it into ``path`` only when complete.
 
     Returns the number of rows written, observed during the write itself so
     the result is computed once.  An earlier result published at ``path`` is
@@ -132,7 +133,10 @@ def publish_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     try:
         if single_file:
             counted = counted.coalesce(1)
-        counted.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(staging)
+        writer = counted.write.mode("errorifexists").options(**(options or {}))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.format(fmt).save(staging)
         rows = int(observation.get["rows"])
         files.write_text(f"{staging}/{ROW_COUNT_FILE}", f"{rows}\n")
         if files.exists(final):
@@ -146,3 +150,8 @@ def publish_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
         if files.exists(staging):
             files.delete(staging)
     return rows
+
+
+def publish_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
+    """``publish`` in the project's CSV dialect; returns the rows written."""
+    return publish(df, path, "csv", CSV_WRITE_OPTIONS, single_file=single_file)
