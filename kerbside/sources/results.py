@@ -45,7 +45,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**csv_options(df)).csv(path)
 
 
 def read_result_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -152,6 +152,18 @@ def publish(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None
     return rows
 
 
+def csv_options(df: DataFrame) -> dict:
+    """Writer options of the CSV dialect for ``df``.
+
+    In a one-column result an empty field would be a blank line, which
+    readers skip; there an empty value is written as a quoted empty field
+    instead, which still reads back as NULL.
+    """
+    if len(df.columns) == 1:
+        return {**CSV_WRITE_OPTIONS, "nullValue": '""', "emptyValue": '""'}
+    return CSV_WRITE_OPTIONS
+
+
 def publish_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     """``publish`` in the project's CSV dialect; returns the rows written."""
-    return publish(df, path, "csv", CSV_WRITE_OPTIONS, single_file=single_file)
+    return publish(df, path, "csv", csv_options(df), single_file=single_file)
