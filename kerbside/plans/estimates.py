@@ -53,7 +53,7 @@ def age_quantiles_by_body_style(persons: DataFrame, units: DataFrame,
     per-unit-key counts on each side, so no pair is ever materialised.
     """
     valid = persons.where(is_digits("PRSN_AGE")).select(
-        *UNIT_KEY, F.col("PRSN_AGE").cast("int").alias("age")).where(F.col("age").between(1, 110))
+        *UNIT_KEY, F.col("PRSN_AGE").try_cast("int").alias("age")).where(F.col("age").between(1, 110))
     ages = valid.groupBy(*UNIT_KEY, "age").agg(F.count(F.lit(1)).alias("_p"))
     styles = units.groupBy(*UNIT_KEY, "VEH_BODY_STYL_ID").agg(F.count(F.lit(1)).alias("_u"))
     weights = (ages.join(styles, list(UNIT_KEY))

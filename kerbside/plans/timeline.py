@@ -333,7 +333,7 @@ def vehicle_age_severity(units: DataFrame, reports: DataFrame) -> DataFrame:
     Units are first reduced to (crash, model year, fatal) counts, so the
     join with the crash-level report moves a few rows per crash.
     """
-    year = F.when(F.col("VEH_MOD_YEAR").rlike(r"^[0-9]{4}$"), F.col("VEH_MOD_YEAR").cast("int"))
+    year = F.when(F.col("VEH_MOD_YEAR").rlike(r"^[0-9]{4}$"), F.col("VEH_MOD_YEAR").try_cast("int"))
     per_unit = units.groupBy(*UNIT_KEY).agg(
         F.min(year).alias("model_year"),
         F.max(F.coalesce(lenient_int("DEATH_CNT") >= 1, F.lit(False))).alias("fatal"))
