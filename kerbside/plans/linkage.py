@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.labels import normalized_vin
 from kerbside.operators.components import min_label_components
 from kerbside.operators.reports import current_reports
+from kerbside.session import output_root
 from kerbside.sources.extract import Extract
 
 
@@ -33,8 +34,9 @@ def vin_crash_components(units: DataFrame) -> DataFrame:
 def crash_location_clusters(reports: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
     """k-means clusters of current crash locations, largest first.
 
-    Missing locations (NULL, or exactly 0,0) are left out.  Each cluster
-    row gives its centre, crash and fatal-crash counts, the fatal share and
+    Missing locations (NULL, or exactly 0,0) are left out.  The fitted model
+    is stored under the session's output folder and the stored copy assigns
+    the crashes.  Each cluster row gives its centre, crash and fatal-crash counts, the fatal share and
     the mean distance of its crashes from the centre in degrees.
     """
     located = current_reports(reports, ["LATITUDE", "LONGITUDE", "TOT_DEATH_CNT"]).where(
@@ -42,7 +44,10 @@ def crash_location_clusters(reports: DataFrame, k: int = 20, seed: int = 7) -> D
         & ~((F.col("LATITUDE") == 0.0) & (F.col("LONGITUDE") == 0.0)))
     points = VectorAssembler(inputCols=["LATITUDE", "LONGITUDE"], outputCol="features").transform(
         located)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster_id").fit(points)
+    fitted = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster_id").fit(points)
+    path = f"{output_root(reports.sparkSession)}/models/crash_location_clusters"
+    fitted.write().overwrite().save(path)
+    model = KMeansModel.load(path)
     centres = model.clusterCenters()
     centre_rows = [(i, float(c[0]), float(c[1])) for i, c in enumerate(centres)]
     centre_df = reports.sparkSession.createDataFrame(

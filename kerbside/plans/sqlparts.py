@@ -1,6 +1,6 @@
-"""DuckDB spellings of the lenient readings, for the reference SQL constants.
+"""DuckDB spellings of the lenient readings, for the SQL restatements.
 
-The reference SQL next to each analysis restates its result in DuckDB over
+The SQL constant next to each analysis restates its result in DuckDB over
 tables registered under their own names.  These helpers keep the lenient
 number rules identical to ``kerbside.functions`` in that SQL.
 """
