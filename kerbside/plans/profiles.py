@@ -218,6 +218,28 @@ FROM unit_charges WHERE CHARGE IS NOT NULL GROUP BY 1
 """
 
 
+# --- charge_citation_rate ---------------------------------------------------------------
+
+def charge_citation_rate(charges: DataFrame) -> DataFrame:
+    """Per normalised charge text: charge rows, rows with a citation number,
+    and the cited share -- how often a charge is followed up by a citation."""
+    cited = F.col("CITATION_NBR").isNotNull() & (F.trim("CITATION_NBR") != "")
+    return (charges.where(F.col("CHARGE").isNotNull())
+            .select(normalized_charge("CHARGE").alias("charge"), cited.alias("_cited"))
+            .groupBy("charge")
+            .agg(F.count(F.lit(1)).alias("charge_rows"), F.count_if("_cited").alias("cited_rows"))
+            .withColumn("cited_share", _ratio("cited_rows", "charge_rows")))
+
+
+CHARGE_CITATION_RATE_SQL = r"""
+SELECT upper(regexp_replace(trim(CHARGE), '\s+', ' ', 'g')) AS charge, count(*) AS charge_rows,
+       count(*) FILTER (WHERE CITATION_NBR IS NOT NULL AND trim(CITATION_NBR) <> '') AS cited_rows,
+       CAST(count(*) FILTER (WHERE CITATION_NBR IS NOT NULL AND trim(CITATION_NBR) <> '') AS DOUBLE)
+         / count(*) AS cited_share
+FROM unit_charges WHERE CHARGE IS NOT NULL GROUP BY 1
+"""
+
+
 # --- licence restrictions and endorsements ---------------------------------------------------
 
 def restricted_drivers_in_fatal_crashes(restrictions: DataFrame, persons: DataFrame) -> DataFrame:
@@ -530,6 +552,11 @@ def charge_text_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return charge_text_frequency(Extract(spark, data_dir).unit_charges)
 
 
+def charge_citation_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cited share of charges per normalised charge text."""
+    return charge_citation_rate(Extract(spark, data_dir).unit_charges)
+
+
 def restricted_drivers_in_fatal_crashes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fatal share of driver units per licence restriction."""
     e = Extract(spark, data_dir)

@@ -194,6 +194,29 @@ SELECT *, CAST(rank() OVER (PARTITION BY crash_year ORDER BY crashes DESC) AS IN
 """
 
 
+# --- severity_by_year -----------------------------------------------------------------------
+
+def severity_by_year(reports: DataFrame) -> DataFrame:
+    """Current-report crashes per UTC crash year and reported severity, with
+    the severity's share of the year and the deaths it accounts for."""
+    current = current_reports(reports, ["CRASH_TS", "CRASH_SEV_ID", "TOT_DEATH_CNT"])
+    counts = (current.select(utc_year("CRASH_TS").alias("crash_year"), "CRASH_SEV_ID",
+                             _deaths().alias("d"))
+              .groupBy("crash_year", "CRASH_SEV_ID")
+              .agg(F.count(F.lit(1)).alias("crashes"), F.sum("d").cast("bigint").alias("deaths")))
+    per_year = Window.partitionBy("crash_year")
+    return counts.withColumn(
+        "year_share", (F.col("crashes") / F.sum("crashes").over(per_year)).cast("double"))
+
+
+SEVERITY_BY_YEAR_SQL = f"""
+WITH g AS (SELECT CAST(year(CRASH_TS) AS INTEGER) AS crash_year, CRASH_SEV_ID, count(*) AS crashes,
+                  CAST(sum(coalesce(TOT_DEATH_CNT, 0)) AS BIGINT) AS deaths
+           FROM {CURRENT} GROUP BY ALL)
+SELECT *, CAST(crashes AS DOUBLE) / sum(crashes) OVER (PARTITION BY crash_year) AS year_share FROM g
+"""
+
+
 # --- crash_hour_weekday_matrix ----------------------------------------------------------
 
 def crash_hour_weekday_matrix(reports: DataFrame) -> DataFrame:
@@ -442,6 +465,11 @@ def county_crash_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return county_crash_ranking(Extract(spark, data_dir).reports)
 
 
+def severity_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity mix of current reports per year."""
+    return severity_by_year(Extract(spark, data_dir).reports)
+
+
 def crash_hour_weekday_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes by weekday and hour."""
     return crash_hour_weekday_matrix(Extract(spark, data_dir).reports)

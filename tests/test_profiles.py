@@ -49,6 +49,8 @@ CASES = [
     ("speeding_charges_by_age_band",
      lambda e: p.speeding_charges_by_age_band(e.unit_charges, e.crash_persons),
      p.SPEEDING_CHARGES_BY_AGE_BAND_SQL),
+    ("charge_citation_rate", lambda e: p.charge_citation_rate(e.unit_charges),
+     p.CHARGE_CITATION_RATE_SQL),
     ("crashes_with_female", lambda e: p.crashes_with_female(e.crash_persons),
      p.CRASHES_WITH_FEMALE_SQL),
     ("unit_death_reconciliation",
