@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from kerbside.plans.batch import run_report
 
+    created = SparkSession.getActiveSession() is None
     spark = SparkSession.builder.appName("kerbside-report").getOrCreate()
     try:
         for row in run_report(spark, args.data, args.out, args.resume, args.format).collect():
@@ -37,7 +38,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"report failed: {error}", file=sys.stderr)
         return 1
     finally:
-        spark.stop()
+        if created:
+            spark.stop()
     return 0
 
 

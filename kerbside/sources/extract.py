@@ -74,18 +74,21 @@ def as_text(df: DataFrame) -> DataFrame:
     ])
 
 
-def read_csv_table(spark: SparkSession, path: str, escape: str = "\\") -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, escape: str = "\\",
+                   multiline: bool = False) -> DataFrame:
     """A headered comma-separated file, bound by header name, all text.
 
     An empty field is NULL; labels such as ``NA`` stay ordinary strings.
     ``escape`` defaults to Spark's backslash; pass ``'"'`` to read files
-    written with doubled quotes.
+    written with doubled quotes.  ``multiline`` allows quoted fields with
+    line breaks, at the cost of reading each file in a single task, so it
+    is off for the (large, splittable) extract files by default.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", escape)
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -93,13 +96,13 @@ def read_csv_table(spark: SparkSession, path: str, escape: str = "\\") -> DataFr
 
 
 def read_extract_table(spark: SparkSession, data_dir: str, table: str,
-                       fmt: str = "parquet") -> DataFrame:
+                       fmt: str = "parquet", multiline: bool = False) -> DataFrame:
     """One extract table from ``data_dir``, every column as text, checked."""
     base = data_dir.rstrip("/")
     if fmt == "parquet":
         df = as_text(spark.read.parquet(f"{base}/{table}.parquet"))
     elif fmt == "csv":
-        df = read_csv_table(spark, f"{base}/{table}.csv")
+        df = read_csv_table(spark, f"{base}/{table}.csv", multiline=multiline)
     else:
         raise ValueError(f"unknown extract format {fmt!r}")
     return check_columns(df, table)
@@ -117,10 +120,12 @@ class Extract:
     column pruning and filter pushdown still reach the files.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet",
+                 multiline: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
+        self.multiline = multiline
 
     def table(self, name: str) -> DataFrame:
         if name == REPORTS_TABLE:
@@ -128,7 +133,7 @@ class Extract:
         return getattr(self, name)
 
     def _read(self, name: str) -> DataFrame:
-        return read_extract_table(self.spark, self.data_dir, name, self.fmt)
+        return read_extract_table(self.spark, self.data_dir, name, self.fmt, self.multiline)
 
     @cached_property
     def crash_persons(self) -> DataFrame:

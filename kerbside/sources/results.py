@@ -50,7 +50,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_result_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a result written by this module: by header, every column as text."""
-    return read_csv_table(spark, path, escape='"')
+    return read_csv_table(spark, path, escape='"', multiline=True)
 
 
 class _Files:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import pytest
 
-from kerbside.plans import core, documented
+from kerbside.plans import batch, core, documented
+from kerbside.sources.extract import Extract
 
 PERSONS = """CRASH_ID,UNIT_NBR,PRSN_NBR,PRSN_TYPE_ID,PRSN_GNDR_ID,DEATH_CNT,PRSN_AIRBAG_ID,DRVR_LIC_TYPE_ID,DRVR_LIC_CLS_ID,DRVR_LIC_STATE_ID,PRSN_ETHNICITY_ID,PRSN_ALC_RSLT_ID,DRVR_ZIP
 1,1,1,DRIVER,MALE,1,NOT DEPLOYED,DRIVER LICENSE,CLASS C,Texas,G1,Positive,07001
@@ -54,16 +55,24 @@ DAMAGES = """CRASH_ID,DAMAGED_PROPERTY
 """
 
 
+FILES = {"crash_persons": PERSONS, "crash_units": UNITS, "unit_charges": CHARGES,
+         "crash_damages": DAMAGES, "license_endorsements": "CRASH_ID,UNIT_NBR\n",
+         "license_restrictions": "CRASH_ID,UNIT_NBR\n"}
+
+
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory):
+    path = tmp_path_factory.mktemp("golden")
+    for name, text in FILES.items():
+        (path / f"{name}.csv").write_text(text)
+    return str(path)
+
+
 @pytest.fixture(scope="module")
-def tables(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("golden")
-    frames = {}
-    for name, text in (("persons", PERSONS), ("units", UNITS), ("charges", CHARGES),
-                       ("damages", DAMAGES)):
-        path = folder / f"{name}.csv"
-        path.write_text(text)
-        frames[name] = spark.read.option("header", True).option("escape", '"').csv(str(path))
-    return frames
+def tables(spark, folder):
+    extract = Extract(spark, folder, "csv")
+    return {"persons": extract.crash_persons, "units": extract.crash_units,
+            "charges": extract.unit_charges, "damages": extract.crash_damages}
 
 
 def _rows(df):
@@ -128,3 +137,22 @@ def test_documented_answers(tables):
     assert _rows(documented.alcohol_crash_zips(p, u)) == [("07001", 1), ("07004", 1)]
     assert _rows(documented.insured_severe_no_property_damage(u, d)) == [(1,)]
     assert _rows(documented.top_speeding_makes(c, p, u)) == [("DODGE", 2), ("FORD", 2)]
+
+
+def test_report_over_csv_extract(spark, folder, tmp_path):
+    counts = {r["output_name"]: r["row_count"]
+              for r in batch.run_report(spark, folder, str(tmp_path / "report"), fmt="csv").collect()}
+    assert counts == {"sol1": 1, "sol2": 1, "sol3": 2, "sol4": 4, "sol5": 3, "sol6": 3,
+                      "sol7": 7, "sol8": 3, "sol9": 2, "sol10": 4}
+
+
+def test_command_line_exit_status(spark, folder, tmp_path, capsys):
+    from kerbside.report import main
+    assert main(["--data", folder, "--out", str(tmp_path / "ok"), "--format", "csv"]) == 0
+    assert "sol10\t4" in capsys.readouterr().out
+    broken = tmp_path / "broken"
+    broken.mkdir()
+    for name, text in FILES.items():
+        (broken / f"{name}.csv").write_text(text.replace("VEH_HNR_FL", "HNR"))
+    assert main(["--data", str(broken), "--out", str(tmp_path / "bad"), "--format", "csv"]) == 1
+    assert "crash_units lacks required column VEH_HNR_FL" in capsys.readouterr().err
