@@ -63,7 +63,7 @@ def keep_top_values(table: DataFrame, column: str, top: DataFrame) -> DataFrame:
     safe at any data size.
     """
     values = top.select(column).where(F.col(column).isNotNull())
-    return table.join(F.broadcast(values), column, "left_semi")
+    return table.join(F.broadcast(values), column, "left_semi").select(*table.columns)
 
 
 def desc_then_asc(metric: str | Column, *keys: str) -> list[Column]:
