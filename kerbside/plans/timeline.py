@@ -20,6 +20,7 @@ from kerbside.functions.calendar import iso_weekday, utc_date, utc_hour, utc_mon
 from kerbside.functions.numbers import lenient_int
 from kerbside.operators.relational import UNIT_KEY, rank_top_n
 from kerbside.operators.reports import current_reports, distinct_deliveries
+from kerbside.operators.skew import DEFAULT_HOT_ROWS, split_hot_join
 from kerbside.plans.profiles import dead_persons
 from kerbside.plans.sqlparts import sql_current_reports, sql_death, sql_int
 from kerbside.sources.extract import Extract
@@ -433,12 +434,19 @@ LEFT JOIN {CURRENT} c USING (CRASH_ID)
 
 # --- unit rows by crash month -------------------------------------------------------------
 
-def units_with_crash_month(units: DataFrame, reports: DataFrame) -> DataFrame:
+def units_with_crash_month(units: DataFrame, reports: DataFrame,
+                           hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every unit row with ``crash_month``, the UTC 'YYYY-MM' of its crash's
-    current report (NULL without one)."""
+    current report (NULL without one).
+
+    Every unit row is carried, so the crash-level months are joined with
+    ``split_hot_join``: a crash with more than ``hot_rows`` unit rows is
+    joined in place against a broadcast of the few hot crashes' months.
+    """
     months = current_reports(reports, ["CRASH_TS"]).select(
         "CRASH_ID", utc_month("CRASH_TS").alias("crash_month"))
-    return units.join(months, "CRASH_ID", "left").select(*units.columns, "crash_month")
+    return split_hot_join(units, months, "CRASH_ID", "left", hot_rows).select(
+        *units.columns, "crash_month")
 
 
 UNITS_BY_CRASH_MONTH_SQL = f"""

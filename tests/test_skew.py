@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 from kerbside.plans import core, profiles, quality, timeline
@@ -135,3 +136,27 @@ CASES = [
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
 def test_exact_under_skew(spark, skewed, name, build, sql):
     assert assert_same_rows(build(Extract(spark, skewed)), sql, skewed) > 0
+
+
+def test_split_hot_join_matches_plain_join(spark):
+    # Made-up rows: key "hot" holds most rows, one row has a NULL key, "gone"
+    # has no lookup row.
+    from kerbside.operators.skew import split_hot_join
+    rows = spark.createDataFrame(
+        [("hot", i) for i in range(50)] + [("cold", 1), ("cold", 2), (None, 3), ("gone", 4)],
+        "k string, v int")
+    lookup = spark.createDataFrame([("hot", "H"), ("cold", "C"), ("spare", "S")], "k string, tag string")
+    for how in ("left", "inner"):
+        split = split_hot_join(rows, lookup, "k", how, hot_rows=10)
+        plain = rows.join(lookup, "k", how)
+        assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str)
+        assert split.columns == plain.columns
+
+
+def test_units_by_month_with_a_hot_crash(spark, skewed):
+    e = Extract(spark, skewed)
+    tagged = timeline.units_with_crash_month(e.crash_units, e.reports, hot_rows=100)
+    counts = tagged.groupBy("crash_month").count().collect()
+    assert_same_rows(tagged.groupBy("crash_month").agg(F.count(F.lit(1)).alias("unit_rows")),
+                     timeline.UNITS_BY_CRASH_MONTH_SQL, skewed)
+    assert sum(r["count"] for r in counts) == e.crash_units.count()
