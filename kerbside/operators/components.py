@@ -9,8 +9,12 @@ The labels converge to the smallest item of each component after a number
 of rounds proportional to the component's diameter.
 
 Each round is two grouped minima, combined map-side, and two equi-joins.
-The label table is checkpointed to the session's checkpoint folder every
-round, so the lineage stays short and a lost executor costs one round.
+An attribute shared by very many items, or an item with very many
+attributes, is a hot key: those keys are found once, before the rounds,
+and their edges are joined in place against broadcast labels
+(``kerbside.operators.skew``).  The label table is checkpointed to the
+session's checkpoint folder every round, so the lineage stays short and a
+lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -18,11 +22,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_with_hot_keys
 from kerbside.session import checkpoint_dir
 
 
 def min_label_components(edges: DataFrame, item: str, attribute: str,
-                         max_rounds: int = 1000) -> DataFrame:
+                         max_rounds: int = 1000, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """(item, component) where component is the smallest item linked to it.
 
     ``edges`` holds one row per (item, attribute) link; duplicates are
@@ -32,12 +37,14 @@ def min_label_components(edges: DataFrame, item: str, attribute: str,
     checkpoint_dir(edges.sparkSession)
     links = edges.select(F.col(item).alias("_i"), F.col(attribute).alias("_a")).distinct()
     links = links.checkpoint()
+    hot_items = hot_keys(links, "_i", hot_rows).checkpoint()
+    hot_attributes = hot_keys(links, "_a", hot_rows).checkpoint()
     labels = links.select("_i").distinct().withColumn("_l", F.col("_i")).checkpoint()
     for _ in range(max_rounds):
-        by_attribute = (links.join(labels, "_i").groupBy("_a")
-                        .agg(F.min("_l").alias("_al")))
-        updated = (links.join(by_attribute, "_a").groupBy("_i")
-                   .agg(F.min("_al").alias("_l"))).checkpoint()
+        by_attribute = (join_with_hot_keys(links, labels, "_i", hot_items, "inner")
+                        .groupBy("_a").agg(F.min("_l").alias("_al")))
+        updated = (join_with_hot_keys(links, by_attribute, "_a", hot_attributes, "inner")
+                   .groupBy("_i").agg(F.min("_al").alias("_l"))).checkpoint()
         changed = (updated.join(labels.withColumnRenamed("_l", "_old"), "_i")
                    .where(F.col("_l") != F.col("_old")).limit(1).count())
         labels = updated

@@ -19,6 +19,27 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_ROWS = 1_000_000
 
 
+def hot_keys(rows: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Keys holding more than ``hot_rows`` rows: at most ``rows / hot_rows``
+    of them, counted over the key column only with map-side combining."""
+    return (rows.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > hot_rows).select(key))
+
+
+def join_with_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame,
+                       how: str = "left") -> DataFrame:
+    """``rows.join(lookup, key, how)``, with the rows of the ``hot`` keys
+    joined in place against a broadcast of their lookup rows."""
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
+    hot_lookup = lookup.join(F.broadcast(hot), key, "left_semi")
+    hot_part = (rows.join(F.broadcast(hot), key, "left_semi")
+                .join(F.broadcast(hot_lookup), key, how))
+    cold_part = rows.join(F.broadcast(hot), key, "left_anti").join(lookup, key, how)
+    return hot_part.unionByName(cold_part)
+
+
 def split_hot_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left",
                    hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """``rows.join(lookup, key, how)`` with hot keys joined by broadcast.
@@ -29,13 +50,4 @@ def split_hot_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "lef
     are kept with NULL lookup columns.  Output columns: those of
     ``rows.join(lookup, key, how)``.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"unsupported join type {how!r}")
-    hot = (rows.where(F.col(key).isNotNull()).groupBy(key)
-           .agg(F.count(F.lit(1)).alias("_rows"))
-           .where(F.col("_rows") > hot_rows).select(key))
-    hot_lookup = lookup.join(F.broadcast(hot), key, "left_semi")
-    hot_part = (rows.join(F.broadcast(hot), key, "left_semi")
-                .join(F.broadcast(hot_lookup), key, how))
-    cold_part = rows.join(F.broadcast(hot), key, "left_anti").join(lookup, key, how)
-    return hot_part.unionByName(cold_part)
+    return join_with_hot_keys(rows, lookup, key, hot_keys(rows, key, hot_rows), how)

@@ -43,9 +43,13 @@ def test_chain_and_star_components(spark):
     edges = [("d", "x1"), ("c", "x1"), ("c", "x2"), ("b", "x2"), ("b", "x3"), ("a", "x3"),
              ("s1", "hub"), ("s2", "hub"), ("s3", "hub"), ("s3", "hub"), ("z", "alone")]
     df = spark.createDataFrame(edges, "item string, attr string")
+    expected = {"a": "a", "b": "a", "c": "a", "d": "a", "s1": "s1", "s2": "s1", "s3": "s1", "z": "z"}
     got = {r["item"]: r["component"] for r in min_label_components(df, "item", "attr").collect()}
-    assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "s1": "s1", "s2": "s1", "s3": "s1",
-                   "z": "z"}
+    assert got == expected
+    # the same with every key treated as hot, so the broadcast path is used
+    hot = {r["item"]: r["component"]
+           for r in min_label_components(df, "item", "attr", hot_rows=0).collect()}
+    assert hot == expected
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
