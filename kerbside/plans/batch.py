@@ -57,19 +57,25 @@ def raw_extract_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- crash_batch_report -------------------------------------------------------------
 
 def run_report(spark: SparkSession, data_dir: str, target: str, resume: bool = False,
-               fmt: str = "parquet") -> DataFrame:
+               fmt: str = "parquet", keep_inputs: bool | None = None) -> DataFrame:
     """Write the ten analyses as ``target/sol1`` .. ``target/sol10``.
 
-    The three tables the analyses read are loaded once and kept (memory,
-    spilling to disk) for all ten; lost blocks are recomputed from the
-    source.  Each output is published only when complete, so with
-    ``resume=True`` a restarted run keeps every output that was published
-    before the stop and produces the others again.  The first failing
-    analysis raises, leaving earlier outputs in place.
+    The extract is loaded once: all ten analyses share one DataFrame per
+    table.  With ``keep_inputs`` (the default for CSV input, which must be
+    parsed in full on every scan) the three tables the analyses read are
+    also kept in memory, spilling to disk, and lost blocks are recomputed
+    from the source.  Parquet input is not kept: each analysis reads only
+    the columns it needs, which costs less than materialising whole tables.
+    Each output is published only when complete, so with ``resume=True`` a
+    restarted run keeps every output that was published before the stop
+    and produces the others again.  The first failing analysis raises,
+    leaving earlier outputs in place.
     """
     extract = Extract(spark, data_dir, fmt)
+    if keep_inputs is None:
+        keep_inputs = fmt == "csv"
     kept = []
-    for name in ("crash_persons", "crash_units", "unit_charges"):
+    for name in ("crash_persons", "crash_units", "unit_charges") if keep_inputs else ():
         df = extract.table(name).persist(StorageLevel.MEMORY_AND_DISK)
         setattr(extract, name, df)
         kept.append(df)
