@@ -5,25 +5,32 @@ example a vehicle).  Instead of materialising every item-item pair inside an
 attribute group -- which is quadratic in the group size -- labels are
 propagated over the item-attribute edges: each attribute takes the smallest
 label of its items, then each item the smallest label of its attributes.
-The labels converge to the smallest item of each component after a number
-of rounds proportional to the component's diameter.
+After each round every item also takes the label of its label (pointer
+jumping), which shortcuts long chains, so the number of rounds grows with
+the logarithm of a component's diameter rather than with the diameter.
+The labels converge to the smallest item of each component.
 
-Each round is two grouped minima, combined map-side, and two equi-joins.
+Each round is two grouped minima, combined map-side, and three equi-joins.
 An attribute shared by very many items, or an item with very many
 attributes, is a hot key: those keys are found once, before the rounds,
 and their edges are joined in place against broadcast labels
-(``kerbside.operators.skew``).  The label table is checkpointed to the
-session's checkpoint folder every round, so the lineage stays short and a
-lost executor costs one round.
+(``kerbside.operators.skew``).  Every round's labels are written as a
+table in the session's checkpoint folder and read back, so the lineage and
+the optimizer's size estimates stay those of one round, and a lost executor
+costs at most one round.  Round tables of earlier rounds are removed once
+the next one is written; only the final one is kept.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_with_hot_keys
 from kerbside.session import checkpoint_dir
+from kerbside.sources.results import HadoopFiles
 
 
 def min_label_components(edges: DataFrame, item: str, attribute: str,
@@ -34,19 +41,33 @@ def min_label_components(edges: DataFrame, item: str, attribute: str,
     allowed.  Raises if the labels have not settled after ``max_rounds``
     rounds rather than returning a partial answer.
     """
-    checkpoint_dir(edges.sparkSession)
-    links = edges.select(F.col(item).alias("_i"), F.col(attribute).alias("_a")).distinct()
-    links = links.checkpoint()
-    hot_items = hot_keys(links, "_i", hot_rows).checkpoint()
-    hot_attributes = hot_keys(links, "_a", hot_rows).checkpoint()
-    labels = links.select("_i").distinct().withColumn("_l", F.col("_i")).checkpoint()
-    for _ in range(max_rounds):
+    spark = edges.sparkSession
+    base = f"{checkpoint_dir(spark)}/components-{uuid.uuid4().hex}"
+    files = HadoopFiles(spark)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    links = stored(edges.select(F.col(item).alias("_i"), F.col(attribute).alias("_a"))
+                   .distinct(), "links")
+    hot_items = stored(hot_keys(links, "_i", hot_rows), "hot_items")
+    hot_attributes = stored(hot_keys(links, "_a", hot_rows), "hot_attributes")
+    labels = stored(links.select("_i").distinct().withColumn("_l", F.col("_i")), "round-0")
+    for round_no in range(1, max_rounds + 1):
         by_attribute = (join_with_hot_keys(links, labels, "_i", hot_items, "inner")
                         .groupBy("_a").agg(F.min("_l").alias("_al")))
-        updated = (join_with_hot_keys(links, by_attribute, "_a", hot_attributes, "inner")
-                   .groupBy("_i").agg(F.min("_al").alias("_l"))).checkpoint()
+        spread = stored(join_with_hot_keys(links, by_attribute, "_a", hot_attributes, "inner")
+                        .groupBy("_i").agg(F.min("_al").alias("_l")), f"spread-{round_no}")
+        parents = spread.select(F.col("_i").alias("_l"), F.col("_l").alias("_pl"))
+        jumped = join_with_hot_keys(spread, parents, "_l", hot_keys(spread, "_l", hot_rows), "left")
+        updated = stored(jumped.select(
+            "_i", F.least(F.col("_l"), F.coalesce(F.col("_pl"), F.col("_l"))).alias("_l")),
+            f"round-{round_no}")
         changed = (updated.join(labels.withColumnRenamed("_l", "_old"), "_i")
                    .where(F.col("_l") != F.col("_old")).limit(1).count())
+        files.delete(f"{base}/round-{round_no - 1}")
+        files.delete(f"{base}/spread-{round_no}")
         labels = updated
         if changed == 0:
             return labels.select(F.col("_i").alias(item), F.col("_l").alias("component"))

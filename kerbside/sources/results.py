@@ -53,7 +53,7 @@ def read_result_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_table(spark, path, escape='"', multiline=True)
 
 
-class _Files:
+class HadoopFiles:
     """Hadoop file system calls on the driver for publishing folders."""
 
     def __init__(self, spark: SparkSession):
@@ -108,7 +108,7 @@ class _Files:
 
 def published_row_count(spark: SparkSession, path: str) -> int | None:
     """Row count of a completely published result, or None if there is none."""
-    text = _Files(spark).read_text(f"{path.rstrip('/')}/{ROW_COUNT_FILE}")
+    text = HadoopFiles(spark).read_text(f"{path.rstrip('/')}/{ROW_COUNT_FILE}")
     return None if text is None else int(text.strip())
 
 
@@ -122,7 +122,7 @@ def publish(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None
     and an error is raised.
     """
     spark = df.sparkSession
-    files = _Files(spark)
+    files = HadoopFiles(spark)
     final = path.rstrip("/")
     parent, _, name = final.rpartition("/")
     staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex}"

@@ -52,6 +52,20 @@ def test_chain_and_star_components(spark):
     assert hot == expected
 
 
+def test_long_chain_settles_to_its_smallest_item(spark):
+    # Made-up chain n000 - n001 - ... - n199 linked through attributes, in
+    # shuffled order, plus a reversed-order chain.
+    import random
+    items = [f"n{i:03d}" for i in range(200)]
+    edges = [(items[i], f"a{i}") for i in range(199)] + [(items[i + 1], f"a{i}") for i in range(199)]
+    edges += [(f"r{i:03d}", f"b{i}") for i in range(50)] + [(f"r{i - 1:03d}", f"b{i}") for i in range(1, 50)]
+    random.Random(5).shuffle(edges)
+    df = spark.createDataFrame(edges, "item string, attr string")
+    got = {r["item"]: r["component"] for r in min_label_components(df, "item", "attr").collect()}
+    assert all(got[i] == "n000" for i in items)
+    assert all(got[f"r{i:03d}"] == "r000" for i in range(50))
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_vin_components_match_union_find(spark, request, which):
     data_dir = request.getfixturevalue(which)
