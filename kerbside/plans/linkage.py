@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +47,8 @@ def crash_location_clusters(reports: DataFrame, k: int = 20, seed: int = 7) -> D
     points = VectorAssembler(inputCols=["LATITUDE", "LONGITUDE"], outputCol="features").transform(
         located)
     fitted = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster_id").fit(points)
-    path = f"{output_root(reports.sparkSession)}/models/crash_location_clusters"
-    fitted.write().overwrite().save(path)
+    path = f"{output_root(reports.sparkSession)}/models/crash_location_clusters/{uuid.uuid4().hex}"
+    fitted.write().save(path)
     model = KMeansModel.load(path)
     centres = model.clusterCenters()
     centre_rows = [(i, float(c[0]), float(c[1])) for i, c in enumerate(centres)]

@@ -7,6 +7,8 @@ space kept.
 
 ``publish`` (and ``publish_csv``) writes into a staging folder first and renames it into place
 when complete, so a reader never sees a partial result under the final name.
+An earlier result under that name is not deleted: it is moved aside into a
+``_replaced`` folder next to it, where it stays until someone removes it.
 The row count travels with the result in a ``_ROW_COUNT`` file (Spark readers
 skip names starting with ``_``), which also marks the folder as one this
 library published: an existing folder without that marker is never replaced.
@@ -37,17 +39,6 @@ CSV_WRITE_OPTIONS = {
 ROW_COUNT_FILE = "_ROW_COUNT"
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as CSV in the project's dialect, replacing ``path``.
-
-    ``single_file`` coalesces to one partition first; use it only for small
-    results such as top-k tables.
-    """
-    if single_file:
-        df = df.coalesce(1)
-    df.write.mode("overwrite").options(**csv_options(df)).csv(path)
-
-
 def read_result_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a result written by this module: by header, every column as text."""
     return read_csv_table(spark, path, escape='"', multiline=True)
@@ -118,8 +109,9 @@ def publish(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None
 
     Returns the number of rows written, observed during the write itself so
     the result is computed once.  An earlier result published at ``path`` is
-    replaced; a folder there that this library did not publish is left alone
-    and an error is raised.
+    replaced: it moves to ``_replaced/<name>-<id>`` beside it and is kept.
+    A folder there that this library did not publish is left alone and an
+    error is raised.
     """
     spark = df.sparkSession
     files = HadoopFiles(spark)
@@ -140,12 +132,8 @@ def publish(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None
         rows = int(observation.get["rows"])
         files.write_text(f"{staging}/{ROW_COUNT_FILE}", f"{rows}\n")
         if files.exists(final):
-            retired = f"{staging}-replaced"
-            files.rename(final, retired)
-            files.rename(staging, final)
-            files.delete(retired)
-        else:
-            files.rename(staging, final)
+            files.rename(final, f"{parent}/_replaced/{name}-{uuid.uuid4().hex}")
+        files.rename(staging, final)
     finally:
         if files.exists(staging):
             files.delete(staging)

@@ -153,3 +153,14 @@ def test_documented_headline_matches_report(spark, sf001):
     e = Extract(spark, sf001)
     row = documented.headline_counts(e.crash_persons, e.crash_units).first()
     assert row["motorcycle_units"] == core.motorcycle_units(e.crash_units).count()
+
+
+def test_republishing_keeps_the_earlier_result(spark):
+    import glob
+    folder = _scratch()
+    publish_csv(spark.range(3).toDF("x"), f"{folder}/out")
+    publish_csv(spark.range(5).toDF("x"), f"{folder}/out")
+    assert published_row_count(spark, f"{folder}/out") == 5
+    kept = glob.glob(f"{folder}/_replaced/out-*")
+    assert len(kept) == 1 and read_result_csv(spark, kept[0]).count() == 3
+    assert not glob.glob(f"{folder}/_staging/*")
