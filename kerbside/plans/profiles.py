@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.labels import age_band, normalized_charge, normalized_vin, test_result
-from kerbside.functions.numbers import is_death, lenient_double, lenient_int
+from kerbside.functions.numbers import is_death, lenient_int
 from kerbside.operators.relational import PERSON_KEY, UNIT_KEY, top_per_group
 from kerbside.plans.sqlparts import sql_age_band, sql_death, sql_int
 from kerbside.sources.extract import Extract
