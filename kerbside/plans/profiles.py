@@ -371,18 +371,33 @@ FROM v GROUP BY VIN HAVING count(DISTINCT CRASH_ID) >= 2
 
 def severity_rollup(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Persons and deaths by licence state and body style, with state
-    subtotals (level 1) and a grand total (level 2)."""
+    subtotals (level 1) and a grand total (level 2).
+
+    Each level is a plain count at its own grain instead of a distinct
+    count inside a rollup (which would expand every row once per grouping
+    set and distinct aggregate): person-unit pairs are already one row per
+    (person, state, body style), and the subtotals count the matched
+    persons themselves, so a person in two body styles counts once.
+    """
     people = dead_persons(persons, "DRVR_LIC_STATE_ID")
     styles = units.select(*UNIT_KEY, "VEH_BODY_STYL_ID").distinct()
     pairs = people.join(styles, list(UNIT_KEY))
-    dead_key = [F.when(F.col("dead"), F.col(c)) for c in PERSON_KEY]
-    rolled = pairs.rollup("DRVR_LIC_STATE_ID", "VEH_BODY_STYL_ID").agg(
-        F.grouping_id().alias("_gid"),
-        F.count_distinct(*[F.col(c) for c in PERSON_KEY]).alias("persons"),
-        F.count_distinct(*dead_key).alias("deaths"))
-    level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)
-    return rolled.select("DRVR_LIC_STATE_ID", "VEH_BODY_STYL_ID",
-                         level.cast("int").alias("grouping_level"), "persons", "deaths")
+    matched = people.join(styles.select(*UNIT_KEY).distinct(), list(UNIT_KEY), "left_semi")
+
+    def counted(df: DataFrame, keys, level: int) -> DataFrame:
+        grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("persons"),
+                                        F.count_if("dead").alias("deaths"))
+        return grouped.select(
+            F.col("DRVR_LIC_STATE_ID") if "DRVR_LIC_STATE_ID" in keys
+            else F.lit(None).cast("string").alias("DRVR_LIC_STATE_ID"),
+            F.col("VEH_BODY_STYL_ID") if "VEH_BODY_STYL_ID" in keys
+            else F.lit(None).cast("string").alias("VEH_BODY_STYL_ID"),
+            F.lit(level).alias("grouping_level"), "persons", "deaths")
+
+    everyone = matched.groupBy(*PERSON_KEY).agg(F.max("dead").alias("dead"))
+    return (counted(pairs, ["DRVR_LIC_STATE_ID", "VEH_BODY_STYL_ID"], 0)
+            .unionByName(counted(matched, ["DRVR_LIC_STATE_ID"], 1))
+            .unionByName(counted(everyone, [], 2)))
 
 
 SEVERITY_ROLLUP_SQL = f"""
