@@ -44,11 +44,17 @@ def dead_persons(persons: DataFrame, *attributes: str) -> DataFrame:
 # --- fatalities_by_license_state ----------------------------------------------
 
 def fatalities_by_license_state(persons: DataFrame) -> DataFrame:
-    """Dead persons and fatal crashes per driver-licence state."""
+    """Dead persons and fatal crashes per driver-licence state.
+
+    Deaths are first counted per (state, crash); the state totals then sum
+    them and count the crashes, so no distinct-count expansion is needed.
+    """
     people = dead_persons(persons, "DRVR_LIC_STATE_ID").where("dead")
-    return people.groupBy("DRVR_LIC_STATE_ID").agg(
-        F.count(F.lit(1)).alias("deaths"),
-        F.count_distinct("CRASH_ID").alias("fatal_crashes"))
+    per_crash = people.groupBy("DRVR_LIC_STATE_ID", "CRASH_ID").agg(
+        F.count(F.lit(1)).alias("_d"))
+    return per_crash.groupBy("DRVR_LIC_STATE_ID").agg(
+        F.sum("_d").cast("bigint").alias("deaths"),
+        F.count(F.lit(1)).alias("fatal_crashes"))
 
 
 FATALITIES_BY_LICENSE_STATE_SQL = f"""
@@ -207,8 +213,10 @@ def charge_text_frequency(charges: DataFrame) -> DataFrame:
     """Charge rows and distinct crashes per normalised charge text."""
     normalized = charges.where(F.col("CHARGE").isNotNull()).select(
         normalized_charge("CHARGE").alias("charge"), "CRASH_ID")
-    return normalized.groupBy("charge").agg(
-        F.count(F.lit(1)).alias("charge_rows"), F.count_distinct("CRASH_ID").alias("crashes"))
+    per_crash = normalized.groupBy("charge", "CRASH_ID").agg(F.count(F.lit(1)).alias("_n"))
+    return per_crash.groupBy("charge").agg(
+        F.sum("_n").cast("bigint").alias("charge_rows"),
+        F.count("CRASH_ID").alias("crashes"))
 
 
 CHARGE_TEXT_FREQUENCY_SQL = r"""
@@ -351,8 +359,8 @@ def repeat_vehicle_crashes(units: DataFrame) -> DataFrame:
         F.col("VIN").isNotNull())
     makes = vins.select("VIN", "VEH_MAKE_ID").distinct().groupBy("VIN").agg(
         F.sort_array(F.collect_list("VEH_MAKE_ID")).alias("makes"))
-    crashes = vins.groupBy("VIN").agg(F.count_distinct("CRASH_ID").alias("crashes"),
-                                      F.min("CRASH_ID").alias("first_crash_id"))
+    crashes = (vins.select("VIN", "CRASH_ID").distinct().groupBy("VIN")
+               .agg(F.count(F.lit(1)).alias("crashes"), F.min("CRASH_ID").alias("first_crash_id")))
     return crashes.where(F.col("crashes") >= 2).join(makes, "VIN").select(
         "VIN", "crashes", "first_crash_id", "makes")
 
@@ -473,9 +481,10 @@ def speeding_charges_by_age_band(charges: DataFrame, persons: DataFrame,
     speeding = charges.where(F.col("CHARGE").contains(charge_text)).select(*PERSON_KEY)
     matched = speeding.join(bands, list(PERSON_KEY), "left").select(
         *PERSON_KEY, F.coalesce("age_band", F.lit("NO_PERSON")).alias("age_band"))
-    return matched.groupBy("age_band").agg(
-        F.count(F.lit(1)).alias("speeding_charges"),
-        F.count_distinct(*[F.col(c) for c in PERSON_KEY]).alias("charged_persons"))
+    per_person = matched.groupBy("age_band", *PERSON_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    return per_person.groupBy("age_band").agg(
+        F.sum("_n").cast("bigint").alias("speeding_charges"),
+        F.count(F.lit(1)).alias("charged_persons"))
 
 
 SPEEDING_CHARGES_BY_AGE_BAND_SQL = f"""

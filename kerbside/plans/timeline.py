@@ -397,9 +397,10 @@ def crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame,
     death and charge counts, hit-and-run flag, and current report's time
     and county.  Every input is reduced to one row per crash before the
     joins."""
-    unit_part = units.groupBy("CRASH_ID").agg(
-        F.count_distinct("UNIT_NBR").alias("units"),
-        F.max(F.coalesce(F.col("VEH_HNR_FL") == "Y", F.lit(False))).alias("hit_and_run"))
+    unit_part = (units.groupBy(*UNIT_KEY)
+                 .agg(F.max(F.coalesce(F.col("VEH_HNR_FL") == "Y", F.lit(False))).alias("_hnr"))
+                 .groupBy("CRASH_ID")
+                 .agg(F.count("UNIT_NBR").alias("units"), F.max("_hnr").alias("hit_and_run")))
     person_part = dead_persons(persons).groupBy("CRASH_ID").agg(
         F.count(F.lit(1)).alias("persons"), F.count_if("dead").alias("deaths"))
     charge_part = charges.groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("charges"))
