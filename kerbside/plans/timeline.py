@@ -218,6 +218,40 @@ SELECT *, CAST(crashes AS DOUBLE) / sum(crashes) OVER (PARTITION BY crash_year)
 """
 
 
+# --- severity_corrections ------------------------------------------------------------------
+
+def severity_corrections(reports: DataFrame) -> DataFrame:
+    """How corrections change a crash's reported severity.
+
+    For every crash with a current report, the severity of its first
+    report (lowest version, then earliest receipt, then lowest delivery
+    number) against the current one: crashes per (first, current) pair,
+    and how many of them changed their death count.
+    """
+    first = reports.groupBy("CRASH_ID").agg(F.min_by(
+        F.struct(F.col("CRASH_SEV_ID").alias("first_severity"),
+                 F.col("TOT_DEATH_CNT").alias("first_deaths")),
+        F.struct("REPORT_VERSION", "RECEIVED_TS", "REPORT_SEQ")).alias("_f"))
+    current = current_reports(reports, ["CRASH_SEV_ID", "TOT_DEATH_CNT"]).select(
+        "CRASH_ID", F.col("CRASH_SEV_ID").alias("current_severity"),
+        F.col("TOT_DEATH_CNT").alias("current_deaths"))
+    pairs = current.join(first, "CRASH_ID").select(
+        F.col("_f.first_severity").alias("first_severity"), "current_severity",
+        (~F.col("_f.first_deaths").eqNullSafe(F.col("current_deaths"))).alias("_moved"))
+    return pairs.groupBy("first_severity", "current_severity").agg(
+        F.count(F.lit(1)).alias("crashes"), F.count_if("_moved").alias("death_count_changed"))
+
+
+SEVERITY_CORRECTIONS_SQL = f"""
+WITH f AS (SELECT * FROM (SELECT CRASH_ID, CRASH_SEV_ID AS first_severity, TOT_DEATH_CNT AS first_deaths,
+             row_number() OVER (PARTITION BY CRASH_ID ORDER BY REPORT_VERSION, RECEIVED_TS, REPORT_SEQ) AS rn
+           FROM crash_reports) WHERE rn = 1)
+SELECT f.first_severity, c.CRASH_SEV_ID AS current_severity, count(*) AS crashes,
+       count(*) FILTER (WHERE f.first_deaths IS DISTINCT FROM c.TOT_DEATH_CNT) AS death_count_changed
+FROM {CURRENT} c JOIN f USING (CRASH_ID) GROUP BY 1, 2
+"""
+
+
 # --- crash_hour_weekday_matrix ----------------------------------------------------------
 
 def crash_hour_weekday_matrix(reports: DataFrame) -> DataFrame:
@@ -479,6 +513,11 @@ def severity_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return severity_by_year(Extract(spark, data_dir).reports)
 
 
+def severity_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transitions of reported severity from first to current report."""
+    return severity_corrections(Extract(spark, data_dir).reports)
+
+
 def crash_hour_weekday_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes by weekday and hour."""
     return crash_hour_weekday_matrix(Extract(spark, data_dir).reports)

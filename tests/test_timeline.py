@@ -20,6 +20,8 @@ CASES = [
      t.ROLLING_7DAY_FATALITIES_SQL),
     ("county_crash_ranking", lambda e: t.county_crash_ranking(e.reports),
      t.COUNTY_CRASH_RANKING_SQL),
+    ("severity_corrections", lambda e: t.severity_corrections(e.reports),
+     t.SEVERITY_CORRECTIONS_SQL),
     ("severity_by_year", lambda e: t.severity_by_year(e.reports), t.SEVERITY_BY_YEAR_SQL),
     ("crash_hour_weekday_matrix", lambda e: t.crash_hour_weekday_matrix(e.reports),
      t.CRASH_HOUR_WEEKDAY_MATRIX_SQL),
