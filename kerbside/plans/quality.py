@@ -9,6 +9,8 @@ spreads the copies of a very large group over many tasks.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -217,7 +219,7 @@ def exact_duplicate_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for name in (*EXTRACT_TABLES, REPORTS_TABLE):
         grouped = group_copies(extract.table(name))
-        seen = Observation(f"dups_{name}")
+        seen = Observation(f"dups_{name}_{uuid.uuid4().hex}")
         observed = grouped.observe(seen, F.sum(COPIES).alias("rows"))
         distinct_rows = publish(observed.drop(COPIES), f"{root}/deduplicated/{name}")
         total = int(seen.get["rows"] or 0)
