@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.operators.skew import DEFAULT_HOT_ROWS, split_hot_join
+
 UNIT_KEY = ("CRASH_ID", "UNIT_NBR")
 PERSON_KEY = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
 
@@ -46,14 +48,18 @@ def pair_counts(left: DataFrame, right: DataFrame, keys: Sequence[str] = UNIT_KE
     )
 
 
-def exclude_groups(table: DataFrame, key: str, flagged: DataFrame) -> DataFrame:
+def exclude_groups(table: DataFrame, key: str, flagged: DataFrame,
+                   hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Rows of ``table`` whose ``key`` is not among ``flagged``'s keys.
 
     Written as an anti join, so no key list is collected.  Rows with a NULL
-    key are dropped, as ``NOT IN`` would drop them.
+    key are dropped, as ``NOT IN`` would drop them.  Keys holding more than
+    ``hot_rows`` rows are excluded in place against a broadcast of the few
+    flagged hot keys (``kerbside.operators.skew``).
     """
-    return table.where(F.col(key).isNotNull()).join(
-        flagged.select(key).distinct(), key, "left_anti")
+    rows = table.where(F.col(key).isNotNull())
+    kept = split_hot_join(rows, flagged.select(key).distinct(), key, "left_anti", hot_rows)
+    return kept.select(*table.columns)
 
 
 def keep_top_values(table: DataFrame, column: str, top: DataFrame) -> DataFrame:

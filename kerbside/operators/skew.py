@@ -30,8 +30,11 @@ def hot_keys(rows: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> Dat
 def join_with_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame,
                        how: str = "left") -> DataFrame:
     """``rows.join(lookup, key, how)``, with the rows of the ``hot`` keys
-    joined in place against a broadcast of their lookup rows."""
-    if how not in ("inner", "left"):
+    joined in place against a broadcast of their lookup rows.
+
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     hot_lookup = lookup.join(F.broadcast(hot), key, "left_semi")
     hot_part = (rows.join(F.broadcast(hot), key, "left_semi")
@@ -44,7 +47,8 @@ def split_hot_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "lef
                    hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """``rows.join(lookup, key, how)`` with hot keys joined by broadcast.
 
-    ``how`` is 'inner' or 'left'.  ``lookup`` should hold one row per key
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.  ``lookup``
+    should hold one row per key
     (as crash-level tables do), which keeps the broadcast to at most one row
     per hot key.  Rows with a NULL key are never hot and, for a left join,
     are kept with NULL lookup columns.  Output columns: those of

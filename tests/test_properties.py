@@ -88,7 +88,8 @@ def test_exclude_groups_equals_not_in(spark, odd):
     persons = Extract(spark, odd).crash_persons
     female = persons.where(F.col("PRSN_GNDR_ID") == "FEMALE")
     flagged = {r[0] for r in female.select("CRASH_ID").collect()}
-    kept = exclude_groups(persons, "CRASH_ID", female).collect()
     expected = [r for r in persons.collect() if r["CRASH_ID"] is not None
                 and r["CRASH_ID"] not in flagged]
-    assert sorted(kept, key=str) == sorted(expected, key=str)
+    for hot_rows in (1_000_000, 20):
+        kept = exclude_groups(persons, "CRASH_ID", female, hot_rows=hot_rows).collect()
+        assert sorted(kept, key=str) == sorted(expected, key=str)

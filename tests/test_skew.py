@@ -146,7 +146,7 @@ def test_split_hot_join_matches_plain_join(spark):
         [("hot", i) for i in range(50)] + [("cold", 1), ("cold", 2), (None, 3), ("gone", 4)],
         "k string, v int")
     lookup = spark.createDataFrame([("hot", "H"), ("cold", "C"), ("spare", "S")], "k string, tag string")
-    for how in ("left", "inner"):
+    for how in ("left", "inner", "left_semi", "left_anti"):
         split = split_hot_join(rows, lookup, "k", how, hot_rows=10)
         plain = rows.join(lookup, "k", how)
         assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str)
