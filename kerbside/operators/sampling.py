@@ -23,6 +23,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.operators.skew import DEFAULT_HOT_ROWS, split_hot_join
+
 _TWO_63 = float(2 ** 63)
 
 
@@ -47,37 +49,40 @@ def _thresholds(fraction: float, failure: float = 1e-9):
     return q1, q2
 
 
-def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int) -> DataFrame:
+def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int,
+                      hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Exactly ``round(fraction * n)`` rows of each stratum of ``n`` rows.
 
     The full table is scanned once to size the strata and once to keep the
     rows below the reject threshold; ranking touches only the waitlist.
-    NULL is a stratum of its own.
+    NULL is a stratum of its own.  Strata of more than ``hot_rows`` rows are
+    matched with their thresholds in place (``kerbside.operators.skew``).
     """
     columns = df.columns
     q1, q2 = _thresholds(fraction)
-    # A NULL-safe join key for the stratum: (is NULL, value).
-    key = [F.col(stratum).isNull().alias("_sn"), F.coalesce(F.col(stratum).cast("string"),
-                                                          F.lit("")).alias("_sv")]
-    scored = df.select("*", *key, uniform_hash(columns, seed).alias("_u"))
-    sizes = (scored.groupBy("_sn", "_sv").agg(F.count(F.lit(1)).alias("_n"))
-             .select("_sn", "_sv", q1(F.col("_n")).alias("_q1"), q2(F.col("_n")).alias("_q2"),
+    # A NULL-safe key for the stratum: a NULL marker followed by the value.
+    key = F.concat(F.when(F.col(stratum).isNull(), F.lit("0")).otherwise(F.lit("1")),
+                   F.coalesce(F.col(stratum).cast("string"), F.lit("")))
+    scored = df.select("*", key.alias("_s"), uniform_hash(columns, seed).alias("_u"))
+    sizes = (scored.groupBy("_s").agg(F.count(F.lit(1)).alias("_n"))
+             .select("_s", q1(F.col("_n")).alias("_q1"), q2(F.col("_n")).alias("_q2"),
                      F.round(F.col("_n") * F.lit(fraction)).cast("bigint").alias("_k")))
-    candidates = scored.join(sizes, ["_sn", "_sv"]).where(F.col("_u") < F.col("_q2"))
-    tally = candidates.groupBy("_sn", "_sv", "_k").agg(
+    candidates = split_hot_join(scored, sizes, "_s", "inner", hot_rows).where(
+        F.col("_u") < F.col("_q2"))
+    tally = candidates.groupBy("_s", "_k").agg(
         F.count_if(F.col("_u") < F.col("_q1")).alias("_a"),
         F.count(F.lit(1)).alias("_c"))
     fits = (F.col("_a") <= F.col("_k")) & (F.col("_c") >= F.col("_k"))
-    good = tally.where(fits).select("_sn", "_sv", "_a")
-    graded = candidates.join(good, ["_sn", "_sv"])
+    good = tally.where(fits).select("_s", "_a")
+    graded = candidates.join(good, "_s")
     accepted = graded.where(F.col("_u") < F.col("_q1"))
-    by_u = Window.partitionBy("_sn", "_sv").orderBy("_u", *columns)
+    by_u = Window.partitionBy("_s").orderBy("_u", *columns)
     filled = (graded.where(F.col("_u") >= F.col("_q1"))
               .withColumn("_r", F.row_number().over(by_u))
               .where(F.col("_r") <= F.col("_k") - F.col("_a")))
-    # Strata where the thresholds missed (or that were never candidates): rank in full.
-    missed = sizes.join(good, ["_sn", "_sv"], "left_anti").where(F.col("_k") > 0)
-    redone = (scored.join(missed.select("_sn", "_sv", "_k"), ["_sn", "_sv"])
+    # Strata where the thresholds missed (or that had no candidate): rank in full.
+    missed = sizes.join(good, "_s", "left_anti").where(F.col("_k") > 0)
+    redone = (scored.join(missed.select("_s", "_k"), "_s")
               .withColumn("_r", F.row_number().over(by_u)).where(F.col("_r") <= F.col("_k")))
     return (accepted.select(*columns).unionByName(filled.select(*columns))
             .unionByName(redone.select(*columns)))
