@@ -9,6 +9,8 @@ import io
 
 import pytest
 
+from kerbside.operators import reports as report_ops
+from kerbside.operators.skew import hot_keys, join_with_hot_keys
 from kerbside.plans import core, documented, estimates, profiles, quality, timeline
 from kerbside.sources.extract import Extract
 
@@ -65,3 +67,14 @@ def test_top_k_is_a_limit(spark, sf001):
 def test_current_report_prunes_narrative(spark, sf001):
     text = plan(timeline.monthly_fatality_trend(Extract(spark, sf001).reports))
     assert "NARRATIVE" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_hot_keys_join_by_broadcast(spark, sf001):
+    e = Extract(spark, sf001)
+    units = e.crash_units.select("CRASH_ID", "UNIT_NBR")
+    months = report_ops.current_reports(e.reports, ["CRASH_TS"]).select("CRASH_ID", "CRASH_TS")
+    hot = hot_keys(units, "CRASH_ID", 0)
+    text = plan(join_with_hot_keys(units, months, "CRASH_ID", hot, "left"))
+    hot_branch = text.split("Union")[1] if "Union" in text else text
+    assert "BroadcastHashJoin" in hot_branch
+    assert "LeftSemi" in text and "LeftAnti" in text
