@@ -30,7 +30,8 @@ def main(argv: list[str] | None = None) -> int:
     from kerbside.plans.batch import run_report
 
     created = SparkSession.getActiveSession() is None
-    spark = SparkSession.builder.appName("kerbside-report").getOrCreate()
+    spark = (SparkSession.builder.appName("kerbside-report")
+             .config("spark.ui.enabled", "false").getOrCreate())
     try:
         for row in run_report(spark, args.data, args.out, args.resume, args.format).collect():
             print(f"{row['output_name']}\t{row['row_count']}")
