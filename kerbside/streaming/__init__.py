@@ -1,0 +1 @@
+"""Structured Streaming jobs over report deliveries and person files."""
