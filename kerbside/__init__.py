@@ -15,8 +15,8 @@ Layout:
   components, stratified sampling).
 * ``plans``     -- the analyses themselves, each a function from DataFrames to
   a DataFrame, plus ``*_job(spark, data_dir)`` wrappers that load the tables.
+* ``session``   -- session settings and the shared work folders.
+* ``report``    -- the command line for the batch report.
 * ``streaming`` -- Structured Streaming jobs over the report feed and
   incremental person files.
 """
-
-__all__ = ["session"]
