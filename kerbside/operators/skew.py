@@ -6,8 +6,9 @@ join would send all of that crash's rows to one task.  ``split_hot_join``
 finds the hot keys first -- keys with more than ``hot_rows`` rows, counted
 with a map-side combined aggregation over the key column only -- and joins
 their rows against a broadcast of just their lookup rows, in place, without
-a shuffle.  There can be at most ``rows / hot_rows`` hot keys, which bounds
-what is broadcast; all other keys take the ordinary shuffle join.  Adaptive
+a shuffle.  There are at most ``min(10,000, rows / hot_rows)`` hot keys,
+which bounds what is broadcast; all other keys take the ordinary shuffle
+join.  Adaptive
 execution's skew handling still applies to the cold part.
 """
 
@@ -17,14 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 1_000_000
+# Most keys ever treated as hot; further keys take the ordinary join.
+MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(rows: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Keys holding more than ``hot_rows`` rows: at most ``rows / hot_rows``
-    of them, counted over the key column only with map-side combining."""
+def hot_keys(rows: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,
+             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Keys holding more than ``hot_rows`` rows, the ``max_keys`` largest.
+
+    Counted over the key column only, with map-side combining.  There are
+    at most ``min(max_keys, rows / hot_rows)`` of them, so broadcasting
+    the list is safe at any data size; keys beyond the cap are only
+    moderately hot and are handled by the ordinary shuffle join.
+    """
     return (rows.where(F.col(key).isNotNull()).groupBy(key)
             .agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") > hot_rows).select(key))
+            .where(F.col("_rows") > hot_rows)
+            .orderBy(F.col("_rows").desc(), F.col(key)).limit(max_keys).select(key))
 
 
 def join_with_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame,

@@ -146,11 +146,16 @@ def test_split_hot_join_matches_plain_join(spark):
         [("hot", i) for i in range(50)] + [("cold", 1), ("cold", 2), (None, 3), ("gone", 4)],
         "k string, v int")
     lookup = spark.createDataFrame([("hot", "H"), ("cold", "C"), ("spare", "S")], "k string, tag string")
+    from kerbside.operators.skew import hot_keys, join_with_hot_keys
     for how in ("left", "inner", "left_semi", "left_anti"):
         split = split_hot_join(rows, lookup, "k", how, hot_rows=10)
         plain = rows.join(lookup, "k", how)
         assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str)
         assert split.columns == plain.columns
+        # with the hot list capped at one key, the others take the plain join
+        capped = join_with_hot_keys(rows, lookup, "k", hot_keys(rows, "k", 0, max_keys=1), how)
+        assert sorted(capped.collect(), key=str) == sorted(plain.collect(), key=str)
+    assert [r["k"] for r in hot_keys(rows, "k", 0, max_keys=1).collect()] == ["hot"]
 
 
 def test_units_by_month_with_a_hot_crash(spark, skewed):
