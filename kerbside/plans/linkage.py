@@ -33,35 +33,45 @@ def vin_crash_components(units: DataFrame) -> DataFrame:
         "CRASH_ID", F.col("component").alias("component_id"), "component_size")
 
 
+KM_PER_DEGREE = 111.32
+
+
 def crash_location_clusters(reports: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
     """k-means clusters of current crash locations, largest first.
 
-    Missing locations (NULL, or exactly 0,0) are left out.  The fitted model
+    Missing locations (NULL, or exactly 0,0) are left out.  Locations are
+    clustered in kilometres (longitude scaled by the cosine of latitude), so
+    east-west and north-south distances weigh the same.  The fitted model
     is stored under the session's output folder and the stored copy assigns
-    the crashes.  Each cluster row gives its centre, crash and fatal-crash counts, the fatal share and
-    the mean distance of its crashes from the centre in degrees.
+    the crashes.  Each cluster row gives its centre in degrees, crash and
+    fatal-crash counts, the fatal share and the mean distance of its
+    crashes from the centre in kilometres.
     """
     located = current_reports(reports, ["LATITUDE", "LONGITUDE", "TOT_DEATH_CNT"]).where(
         F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()
         & ~((F.col("LATITUDE") == 0.0) & (F.col("LONGITUDE") == 0.0)))
-    points = VectorAssembler(inputCols=["LATITUDE", "LONGITUDE"], outputCol="features").transform(
-        located)
+    km = located.select(
+        "*", (F.col("LATITUDE") * KM_PER_DEGREE).alias("_y"),
+        (F.col("LONGITUDE") * KM_PER_DEGREE * F.cos(F.radians("LATITUDE"))).alias("_x"))
+    points = VectorAssembler(inputCols=["_y", "_x"], outputCol="features").transform(km)
     fitted = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster_id").fit(points)
     path = f"{output_root(reports.sparkSession)}/models/crash_location_clusters/{uuid.uuid4().hex}"
     fitted.write().save(path)
     model = KMeansModel.load(path)
-    centres = model.clusterCenters()
-    centre_rows = [(i, float(c[0]), float(c[1])) for i, c in enumerate(centres)]
-    centre_df = reports.sparkSession.createDataFrame(
-        centre_rows, "cluster_id int, center_lat double, center_lon double")
-    assigned = model.transform(points).join(F.broadcast(centre_df), "cluster_id")
-    distance = F.sqrt((F.col("LATITUDE") - F.col("center_lat")) ** 2
-                      + (F.col("LONGITUDE") - F.col("center_lon")) ** 2)
-    return (assigned.groupBy("cluster_id", "center_lat", "center_lon")
+    centre_rows = [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
+    centres = reports.sparkSession.createDataFrame(centre_rows, "cluster_id int, _cy double, _cx double")
+    assigned = model.transform(points).join(F.broadcast(centres), "cluster_id")
+    distance = F.sqrt((F.col("_y") - F.col("_cy")) ** 2 + (F.col("_x") - F.col("_cx")) ** 2)
+    centre_lat = F.col("_cy") / KM_PER_DEGREE
+    centre_lon = F.col("_cx") / (KM_PER_DEGREE * F.cos(F.radians(centre_lat)))
+    return (assigned.groupBy("cluster_id", "_cy", "_cx")
             .agg(F.count(F.lit(1)).alias("crashes"),
                  F.count_if(F.col("TOT_DEATH_CNT") > 0).alias("fatal_crashes"),
-                 F.avg(distance).alias("mean_distance_deg"))
-            .withColumn("fatal_share", F.col("fatal_crashes") / F.col("crashes"))
+                 F.avg(distance).alias("mean_distance_km"))
+            .select("cluster_id", centre_lat.alias("center_lat"), centre_lon.alias("center_lon"),
+                    "crashes", "fatal_crashes",
+                    (F.col("fatal_crashes") / F.col("crashes")).alias("fatal_share"),
+                    "mean_distance_km")
             .orderBy(F.col("crashes").desc(), "cluster_id"))
 
 

@@ -91,3 +91,8 @@ def test_location_clusters_cover_located_crashes(spark, sf001):
         & ~((F.col("LATITUDE") == 0.0) & (F.col("LONGITUDE") == 0.0))).count()
     assert sum(r["crashes"] for r in rows) == located
     assert [r["crashes"] for r in rows] == sorted((r["crashes"] for r in rows), reverse=True)
+    lats = [r["center_lat"] for r in rows]
+    assert all(-90 <= x <= 90 for x in lats)
+    again = linkage.crash_location_clusters(reports, k=8).collect()
+    assert [(r["crashes"], round(r["center_lat"], 6)) for r in again] == \
+        [(r["crashes"], round(r["center_lat"], 6)) for r in rows]
