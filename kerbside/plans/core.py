@@ -8,8 +8,8 @@ per-key counts (see ``pair_counts``) so that a crash with very many persons
 and units does not fan out inside one task.
 
 ``*_job(spark, data_dir)`` functions load the tables from ``data_dir``, run
-the analysis, publish it as CSV under the session's output folder, and
-return the result DataFrame.
+the analysis once, publish it as CSV under the session's output folder, and
+return the result DataFrame (read from the stored copy, not recomputed).
 
 Each ``*_SQL`` constant restates the analysis in DuckDB SQL over the tables
 registered under their own names; the tests compare both.
@@ -32,7 +32,7 @@ from kerbside.operators.relational import (
     top_per_group,
 )
 from kerbside.plans.sqlparts import sql_double, sql_int, sql_level
-from kerbside.session import output_root
+from kerbside.session import computed_once, output_root
 from kerbside.sources.results import publish_csv
 from kerbside.sources.extract import Extract
 
@@ -406,8 +406,10 @@ def analyses(extract: Extract) -> list[tuple[str, DataFrame]]:
 
 def _published(spark: SparkSession, name: str, df: DataFrame,
                single_file: bool = False) -> DataFrame:
-    publish_csv(df, f"{output_root(spark)}/{name}", single_file=single_file)
-    return df
+    """Publish ``df`` as CSV under the output folder and return it, computed once."""
+    stored = computed_once(df)
+    publish_csv(stored, f"{output_root(spark)}/{name}", single_file=single_file)
+    return stored
 
 
 def male_fatality_crashes_job(spark: SparkSession, data_dir: str) -> DataFrame:

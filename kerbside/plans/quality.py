@@ -18,7 +18,7 @@ from kerbside.functions.labels import damage_level
 from kerbside.functions.numbers import DIGITS_ONLY, is_decimal_numeral, lenient_double, lenient_int
 from kerbside.operators.relational import UNIT_KEY, column_fill_counts
 from kerbside.plans.sqlparts import sql_level
-from kerbside.session import output_root
+from kerbside.session import computed_once, output_root
 from kerbside.sources.extract import EXTRACT_TABLES, REPORTS_TABLE, Extract
 from kerbside.sources.results import publish
 
@@ -58,8 +58,12 @@ def _split(survivors: DataFrame, reason: F.Column, key: list[str],
     repeats = expand_copies(judged.where(F.col(COPIES) > 1), F.col(COPIES) - 1).withColumn(
         "reason", F.lit("REPEATED_ROW"))
     rows = judged.unionByName(repeats)
+    return _statuses(rows, key), rows
+
+
+def _statuses(rows: DataFrame, key) -> DataFrame:
     status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
-    return rows.select(*key, status.alias("status"), "reason"), rows
+    return rows.select(*key, status.alias("status"), "reason")
 
 
 def validate_persons(persons: DataFrame, units: DataFrame) -> DataFrame:
@@ -331,18 +335,22 @@ FROM crash_persons p JOIN crash_units u USING (CRASH_ID, UNIT_NBR)
 # --- jobs over a data folder -----------------------------------------------------------
 
 def persons_validation_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate person rows; store clean and quarantined rows separately."""
+    """Validate person rows once; store clean and quarantined rows separately
+    and return every row's status."""
     e = Extract(spark, data_dir)
-    statuses, rows = _validated_persons(e.crash_persons, e.crash_units)
+    _, rows = _validated_persons(e.crash_persons, e.crash_units)
+    rows = computed_once(rows)
     _publish_split(spark, rows, "crash_persons")
-    return statuses
+    return _statuses(rows, ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"])
 
 
 def units_validation_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate unit rows; store clean and quarantined rows separately."""
-    statuses, rows = _validated_units(Extract(spark, data_dir).crash_units)
+    """Validate unit rows once; store clean and quarantined rows separately
+    and return every row's status."""
+    _, rows = _validated_units(Extract(spark, data_dir).crash_units)
+    rows = computed_once(rows)
     _publish_split(spark, rows, "crash_units")
-    return statuses
+    return _statuses(rows, list(UNIT_KEY))
 
 
 def charges_orphan_check_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_KEY = "kerbside.output.dir"
 
@@ -39,26 +39,38 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The cluster's shared checkpoint folder, also set on the context.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    A local session without one gets a new private folder; a cluster session
-    without one is an error, because a machine-local folder would not be seen
-    by the other executors.
+    Read from the context or from ``spark.checkpoint.dir``.  A local session
+    without one gets a new private folder; a cluster session without one is
+    an error, because a machine-local folder would not be seen by the other
+    executors.
     """
     context = spark.sparkContext
-    configured = context.getCheckpointDir() or context.getConf().get(
-        "spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="kerbside-ckpt-")
-    context.setCheckpointDir(folder)
+    current = context.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = context.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        if not _is_local(spark):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by all executors")
+        configured = tempfile.mkdtemp(prefix="kerbside-ckpt-")
+    context.setCheckpointDir(configured)
     return context.getCheckpointDir().rstrip("/")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and stored in the shared checkpoint folder.
+
+    Use it when one result feeds several writes or is written and then
+    returned: the plan runs once, lineage is cut, and a lost executor costs
+    a re-read of the stored copy instead of a recomputation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their named outputs.
 
