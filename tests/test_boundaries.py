@@ -52,3 +52,19 @@ def test_current_report_ties_and_void(spark):
     assert current == {"a": 11}
     daily = timeline.rolling_7day_fatalities(reports).collect()
     assert [(r["crash_date"], r["deaths"]) for r in daily] == [(dt.date(2021, 6, 1), 2)]
+
+
+def test_computed_once_keeps_rows_and_cuts_lineage(spark, sf001):
+    import contextlib
+    import io
+
+    from kerbside.plans import core
+    from kerbside.session import computed_once
+    from kerbside.sources.extract import Extract
+    df = core.male_fatality_crashes(Extract(spark, sf001).crash_persons)
+    stored = computed_once(df)
+    assert sorted(stored.collect()) == sorted(df.collect())
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        stored.explain()
+    assert "FileScan" not in buffer.getvalue()
