@@ -92,6 +92,14 @@ class HadoopFiles:
         if not fs.rename(s, d):
             raise OSError(f"could not move {src} to {dst}")
 
+    def list_folders(self, name: str) -> list[str]:
+        """Names of the sub-folders of ``name`` (empty if it does not exist)."""
+        p = self.path(name)
+        fs = self.fs(p)
+        if not fs.exists(p):
+            return []
+        return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
+
     def delete(self, name: str) -> None:
         p = self.path(name)
         self.fs(p).delete(p, True)
