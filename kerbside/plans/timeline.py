@@ -43,7 +43,10 @@ def current_report_table(reports: DataFrame) -> DataFrame:
     return current_reports(reports)
 
 
-CRASH_REPORTS_CURRENT_UPSERT_SQL = f"SELECT * FROM {CURRENT}"
+CRASH_REPORTS_CURRENT_UPSERT_SQL = f"""
+SELECT * REPLACE (CAST(CRASH_TS AS TIMESTAMP) AS CRASH_TS, CAST(RECEIVED_TS AS TIMESTAMP) AS RECEIVED_TS)
+FROM {CURRENT}
+"""
 
 
 # --- crash_reports_history ---------------------------------------------------------
@@ -79,8 +82,8 @@ WITH v AS (
                                               ORDER BY REPORT_SEQ DESC) AS rn FROM crash_reports)
   WHERE rn = 1)
 SELECT CRASH_ID, REPORT_VERSION, REPORT_SEQ, RPT_STATUS, CRASH_SEV_ID, TOT_DEATH_CNT,
-       RECEIVED_TS AS valid_from,
-       lead(RECEIVED_TS) OVER (PARTITION BY CRASH_ID ORDER BY REPORT_VERSION) AS valid_to,
+       CAST(RECEIVED_TS AS TIMESTAMP) AS valid_from,
+       CAST(lead(RECEIVED_TS) OVER (PARTITION BY CRASH_ID ORDER BY REPORT_VERSION) AS TIMESTAMP) AS valid_to,
        (REPORT_VERSION = max(REPORT_VERSION) OVER (PARTITION BY CRASH_ID) AND RPT_STATUS <> 'VOID')
          AS is_current
 FROM v
@@ -104,7 +107,8 @@ def late_report_audit(reports: DataFrame, late_hours: float = 720.0) -> DataFram
 LATE_REPORT_AUDIT_SQL = """
 WITH d AS (SELECT DISTINCT REPORT_SEQ, CRASH_ID, CRASH_TS, RECEIVED_TS FROM crash_reports WHERE REPORT_VERSION = 1),
 h AS (SELECT *, (epoch_us(RECEIVED_TS) - epoch_us(CRASH_TS)) / 3600000000.0 AS delay_hours FROM d)
-SELECT REPORT_SEQ, CRASH_ID, CRASH_TS, RECEIVED_TS, delay_hours,
+SELECT REPORT_SEQ, CRASH_ID, CAST(CRASH_TS AS TIMESTAMP) AS CRASH_TS,
+       CAST(RECEIVED_TS AS TIMESTAMP) AS RECEIVED_TS, delay_hours,
        CASE WHEN delay_hours > 720 THEN 'LATE' ELSE 'BEFORE_CRASH' END AS issue
 FROM h WHERE delay_hours > 720 OR delay_hours < 0
 """
@@ -461,7 +465,8 @@ ch AS (SELECT CRASH_ID, count(*) AS charges FROM unit_charges GROUP BY CRASH_ID)
 ids AS (SELECT CRASH_ID FROM u UNION SELECT CRASH_ID FROM p)
 SELECT ids.CRASH_ID, coalesce(u.units, 0) AS units, coalesce(p.persons, 0) AS persons,
        coalesce(p.deaths, 0) AS deaths, coalesce(u.hnr, false) AS hit_and_run,
-       coalesce(ch.charges, 0) AS charges, c.CRASH_TS AS crash_ts, c.RPT_CNTY_ID AS county
+       coalesce(ch.charges, 0) AS charges, CAST(c.CRASH_TS AS TIMESTAMP) AS crash_ts,
+       c.RPT_CNTY_ID AS county
 FROM ids LEFT JOIN u USING (CRASH_ID) LEFT JOIN p USING (CRASH_ID) LEFT JOIN ch USING (CRASH_ID)
 LEFT JOIN {CURRENT} c USING (CRASH_ID)
 """
