@@ -107,7 +107,8 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
         "aggregate(sort_array(transform(hits, h -> struct(h.start as start, h.start + size(h.window) as end))), "
         "struct(0 as n, 0 as upto), (a, s) -> struct(a.n + greatest(s.end - greatest(s.start, a.upto), 0) as n, "
         "greatest(a.upto, s.end) as upto), a -> a.n)")
-    return (compared.select("id", F.size("words").cast("long").alias("n_words"), hits.alias("hits"))
+    # Stored, because a filter on the result would otherwise be pushed down and repeat the work.
+    return computed_once(compared.select("id", F.size("words").cast("long").alias("n_words"), hits.alias("hits"))
             .select("id", "n_words", covered.cast("long").alias("n_hit"),
                     F.sort_array(F.array_distinct(F.flatten(F.col("hits.items")))).alias("items"))
             .withColumn("contaminated", F.col("n_hit") > 0))

@@ -18,6 +18,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.session import computed_once
+
 BUCKETS = 1 << 13
 TRUSTED_ROWS = 50_000
 LEAST_RATIO = -0.15
@@ -99,11 +101,13 @@ def quality_rules(docs: DataFrame, labels: DataFrame, least_ratio: float = LEAST
     summed = F.aggregate("singles", F.lit(0.0), add)
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    return (rule_counts(docs.select("doc_id", "text"))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"),
-                    (summed / F.greatest(F.size("singles"), F.lit(1))).alias("ratio"))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio)))
+    verdicts = (rule_counts(docs.select("doc_id", "text"))
+                .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        failed.alias("base_failed"),
+                        (summed / F.greatest(F.size("singles"), F.lit(1))).alias("ratio"))
+                .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio)))
+    # Stored, because a filter on the verdict would otherwise be pushed down and repeat the work.
+    return computed_once(verdicts)
 
 
 def quality_rules_job(spark: SparkSession, sf_dir: str) -> DataFrame:
