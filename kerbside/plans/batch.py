@@ -24,15 +24,22 @@ from kerbside.plans import core
 from kerbside.plans.timeline import crash_summary, report_history, units_with_crash_month
 from kerbside.session import output_root
 from kerbside.sources.extract import EXTRACT_TABLES, Extract
-from kerbside.sources.results import publish, publish_csv, published_row_count, read_result_csv
+from kerbside.sources.results import (
+    HadoopFiles,
+    publish,
+    publish_csv,
+    published_row_count,
+    published_source,
+    read_result_csv,
+)
 
 REPORT_SCHEMA = "output_name string, row_count bigint"
 
 
 # --- raw_extract_ingest ------------------------------------------------------------
 
-def ingest_extract(spark: SparkSession, data_dir: str, target: str,
-                   fmt: str = "parquet") -> DataFrame:
+def ingest_extract(spark: SparkSession, data_dir: str, target: str, fmt: str = "parquet",
+                   files: dict[str, str] | None = None, **csv_options) -> DataFrame:
     """Store each raw extract table unchanged under ``target/<table>``.
 
     Tables are read by column name with every column as text; a missing
@@ -40,7 +47,7 @@ def ingest_extract(spark: SparkSession, data_dir: str, target: str,
     is written.  Returns one row per table with its rows and columns; the
     row count is observed during the write.
     """
-    extract = Extract(spark, data_dir, fmt)
+    extract = Extract(spark, data_dir, fmt, files, **csv_options)
     tables = [(name, extract.table(name)) for name in EXTRACT_TABLES]
     rows = []
     for name, df in tables:
@@ -56,26 +63,31 @@ def raw_extract_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- crash_batch_report -------------------------------------------------------------
 
+def report_source(extract: Extract) -> str:
+    """What a report over ``extract`` is computed from: a digest of its files."""
+    return HadoopFiles(extract.spark).fingerprint(extract.paths())
+
+
 def run_report(spark: SparkSession, data_dir: str, target: str, resume: bool = False,
-               fmt: str = "parquet", keep_inputs: bool | None = None) -> DataFrame:
+               fmt: str = "parquet", files: dict[str, str] | None = None, **csv_options) -> DataFrame:
     """Write the ten analyses as ``target/sol1`` .. ``target/sol10``.
 
-    The extract is loaded once: all ten analyses share one DataFrame per
-    table.  With ``keep_inputs`` (the default for CSV input, which must be
-    parsed in full on every scan) the three tables the analyses read are
-    also kept in memory, spilling to disk, and lost blocks are recomputed
-    from the source.  Parquet input is not kept: each analysis reads only
-    the columns it needs, which costs less than materialising whole tables.
-    Each output is published only when complete, so with ``resume=True`` a
-    restarted run keeps every output that was published before the stop
-    and produces the others again.  The first failing analysis raises,
-    leaving earlier outputs in place.
+    All six tables are checked before anything is written.  The three that the
+    analyses read are loaded once and kept in memory, spilling to disk; blocks
+    lost with an executor are read from the source again.
+
+    Each output is published only when complete, together with a digest of the
+    input files.  With ``resume=True`` a restarted run keeps the outputs that
+    were made from these very files and produces the others again, so what an
+    earlier run left from other data is never taken for a result.  The
+    first failing analysis raises, leaving earlier outputs in place.
     """
-    extract = Extract(spark, data_dir, fmt)
-    if keep_inputs is None:
-        keep_inputs = fmt == "csv"
+    extract = Extract(spark, data_dir, fmt, files, **csv_options)
+    for name in EXTRACT_TABLES:
+        extract.table(name)
+    source = report_source(extract)
     kept = []
-    for name in ("crash_persons", "crash_units", "unit_charges") if keep_inputs else ():
+    for name in ("crash_persons", "crash_units", "unit_charges"):
         df = extract.table(name).persist(StorageLevel.MEMORY_AND_DISK)
         setattr(extract, name, df)
         kept.append(df)
@@ -83,8 +95,9 @@ def run_report(spark: SparkSession, data_dir: str, target: str, resume: bool = F
     try:
         for name, df in core.analyses(extract):
             path = f"{target.rstrip('/')}/{name}"
-            done = published_row_count(spark, path) if resume else None
-            rows.append((name, done if done is not None else publish_csv(df, path)))
+            same = resume and published_source(spark, path) == source
+            done = published_row_count(spark, path) if same else None
+            rows.append((name, done if done is not None else publish_csv(df, path, source=source)))
     finally:
         for df in kept:
             df.unpersist()

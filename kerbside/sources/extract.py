@@ -74,19 +74,20 @@ def as_text(df: DataFrame) -> DataFrame:
     ])
 
 
-def read_csv_table(spark: SparkSession, path: str, escape: str = "\\",
-                   multiline: bool = False) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, escape: str = '"',
+                   multiline: bool = True, quote: str = '"') -> DataFrame:
     """A headered comma-separated file, bound by header name, all text.
 
     An empty field is NULL; labels such as ``NA`` stay ordinary strings.
-    ``escape`` defaults to Spark's backslash; pass ``'"'`` to read files
-    written with doubled quotes.  ``multiline`` allows quoted fields with
-    line breaks, at the cost of reading each file in a single task, so it
-    is off for the (large, splittable) extract files by default.
+    Quotes inside quoted fields are doubled, unless ``escape`` names another
+    character.  Quoted fields may hold line breaks, which means that each file
+    is read by one task; a large table is best delivered as a folder of files.
+    Pass ``multiline=False`` to split files that are known to hold none.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("quote", quote)
         .option("escape", escape)
         .option("multiLine", multiline)
         .option("ignoreLeadingWhiteSpace", False)
@@ -95,14 +96,20 @@ def read_csv_table(spark: SparkSession, path: str, escape: str = "\\",
     )
 
 
-def read_extract_table(spark: SparkSession, data_dir: str, table: str,
-                       fmt: str = "parquet", multiline: bool = False) -> DataFrame:
+def table_path(data_dir: str, table: str, fmt: str = "parquet",
+               files: dict[str, str] | None = None) -> str:
+    """Where a table lies: ``files`` gives its name, else it is ``<table>.<fmt>``."""
+    return f"{data_dir.rstrip('/')}/{(files or {}).get(table, f'{table}.{fmt}')}"
+
+
+def read_extract_table(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet",
+                       files: dict[str, str] | None = None, **csv_options) -> DataFrame:
     """One extract table from ``data_dir``, every column as text, checked."""
-    base = data_dir.rstrip("/")
+    path = table_path(data_dir, table, fmt, files)
     if fmt == "parquet":
-        df = as_text(spark.read.parquet(f"{base}/{table}.parquet"))
+        df = as_text(spark.read.parquet(path))
     elif fmt == "csv":
-        df = read_csv_table(spark, f"{base}/{table}.csv", multiline=multiline)
+        df = read_csv_table(spark, path, **csv_options)
     else:
         raise ValueError(f"unknown extract format {fmt!r}")
     return check_columns(df, table)
@@ -117,15 +124,25 @@ class Extract:
     """The tables of one extract delivery, read lazily and at most once.
 
     Each property is a lazy DataFrame; reading it only builds a scan, so
-    column pruning and filter pushdown still reach the files.
+    column pruning and filter pushdown still reach the files.  ``files`` maps
+    table names to file names where those differ, and ``csv_options`` go to
+    ``read_csv_table``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet",
-                 multiline: bool = False):
+                 files: dict[str, str] | None = None, **csv_options):
+        unknown = set(files or ()) - set(EXTRACT_TABLES)
+        if unknown:
+            raise ValueError(f"not extract tables: {', '.join(sorted(unknown))}")
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
-        self.multiline = multiline
+        self.files = files
+        self.csv_options = csv_options
+
+    def paths(self) -> list[str]:
+        """Where the six tables lie, in load order."""
+        return [table_path(self.data_dir, t, self.fmt, self.files) for t in EXTRACT_TABLES]
 
     def table(self, name: str) -> DataFrame:
         if name == REPORTS_TABLE:
@@ -133,7 +150,8 @@ class Extract:
         return getattr(self, name)
 
     def _read(self, name: str) -> DataFrame:
-        return read_extract_table(self.spark, self.data_dir, name, self.fmt, self.multiline)
+        return read_extract_table(self.spark, self.data_dir, name, self.fmt, self.files,
+                                  **self.csv_options)
 
     @cached_property
     def crash_persons(self) -> DataFrame:

@@ -16,6 +16,7 @@ library published: an existing folder without that marker is never replaced.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,11 +38,12 @@ CSV_WRITE_OPTIONS = {
 }
 
 ROW_COUNT_FILE = "_ROW_COUNT"
+SOURCE_FILE = "_SOURCE"
 
 
 def read_result_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a result written by this module: by header, every column as text."""
-    return read_csv_table(spark, path, escape='"', multiline=True)
+    return read_csv_table(spark, path)
 
 
 class HadoopFiles:
@@ -100,6 +102,17 @@ class HadoopFiles:
             return []
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
+    def fingerprint(self, names: list[str]) -> str:
+        """A digest of the names, sizes and times of all files at or below ``names``."""
+        found = []
+        for name in names:
+            p = self.path(name)
+            listed = self.fs(p).listFiles(p, True)
+            while listed.hasNext():
+                status = listed.next()
+                found.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+        return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()
+
     def delete(self, name: str) -> None:
         p = self.path(name)
         self.fs(p).delete(p, True)
@@ -111,15 +124,21 @@ def published_row_count(spark: SparkSession, path: str) -> int | None:
     return None if text is None else int(text.strip())
 
 
+def published_source(spark: SparkSession, path: str) -> str | None:
+    """What a published result was computed from, as its writer named it."""
+    return HadoopFiles(spark).read_text(f"{path.rstrip('/')}/{SOURCE_FILE}")
+
+
 def publish(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None,
-            single_file: bool = False, partition_by: tuple[str, ...] = ()) -> int:
+            single_file: bool = False, partition_by: tuple[str, ...] = (),
+            source: str | None = None) -> int:
     """Write ``df`` and move it into ``path`` only when complete.
 
     Returns the number of rows written, observed during the write itself so
     the result is computed once.  An earlier result published at ``path`` is
     replaced: it moves to ``_replaced/<name>-<id>`` beside it and is kept.
     A folder there that this library did not publish is left alone and an
-    error is raised.
+    error is raised.  ``source`` names the input and is kept with the result.
     """
     spark = df.sparkSession
     files = HadoopFiles(spark)
@@ -138,6 +157,8 @@ def publish(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None
             writer = writer.partitionBy(*partition_by)
         writer.format(fmt).save(staging)
         rows = int(observation.get["rows"])
+        if source is not None:
+            files.write_text(f"{staging}/{SOURCE_FILE}", f"{source}\n")
         files.write_text(f"{staging}/{ROW_COUNT_FILE}", f"{rows}\n")
         if files.exists(final):
             files.rename(final, f"{parent}/_replaced/{name}-{uuid.uuid4().hex}")
@@ -160,6 +181,7 @@ def csv_options(df: DataFrame) -> dict:
     return CSV_WRITE_OPTIONS
 
 
-def publish_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
+def publish_csv(df: DataFrame, path: str, single_file: bool = False,
+                source: str | None = None) -> int:
     """``publish`` in the project's CSV dialect; returns the rows written."""
-    return publish(df, path, "csv", csv_options(df), single_file=single_file)
+    return publish(df, path, "csv", csv_options(df), single_file=single_file, source=source)

@@ -61,7 +61,7 @@ def test_report_writes_ten_outputs_and_resumes(spark, sf001):
     stopped = _scratch()
     extract = Extract(spark, sf001)
     for name, df in core.analyses(extract)[:4]:
-        publish_csv(df, f"{stopped}/{name}")
+        publish_csv(df, f"{stopped}/{name}", source=batch.report_source(extract))
     os.makedirs(f"{stopped}/_staging/sol5-partial")
     with open(f"{stopped}/_staging/sol5-partial/part-00000.csv", "w") as fh:
         fh.write("DRVR_LIC_STATE_ID,NO_OF_CRASH_WITHOUT_FEMALE\nTexas,1\n")
@@ -164,3 +164,17 @@ def test_republishing_keeps_the_earlier_result(spark):
     kept = glob.glob(f"{folder}/_replaced/out-*")
     assert len(kept) == 1 and read_result_csv(spark, kept[0]).count() == 3
     assert not glob.glob(f"{folder}/_staging/*")
+
+
+def test_resume_keeps_nothing_from_other_data(spark, sf001, odd):
+    target, fresh = _scratch(), _scratch()
+    batch.run_report(spark, sf001, target)
+    extract = Extract(spark, odd)
+    for name, df in core.analyses(extract)[:3]:
+        publish_csv(df, f"{target}/{name}", source=batch.report_source(extract))
+    resumed = batch.run_report(spark, odd, target, resume=True).collect()
+    assert resumed == batch.run_report(spark, odd, fresh).collect()
+    for row in resumed:
+        name = row["output_name"]
+        assert normalized(read_result_csv(spark, f"{target}/{name}").collect()) == \
+            normalized(read_result_csv(spark, f"{fresh}/{name}").collect())
