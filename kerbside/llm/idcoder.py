@@ -21,6 +21,7 @@ BLOCK_IDS = 1024
 _SLOTS = 1 << 10
 _WHOLE = 24
 _TABLE = 17
+_LEAST_TRUST = 1 << (_WHOLE - 9)
 _DIGIT = np.uint64(31)
 _LOW = np.uint64((1 << 31) - 1)
 _MAGIC = b"IDR1"
@@ -43,33 +44,34 @@ class _Mixer:
 
     def __init__(self, blocks: int):
         self.row = np.arange(blocks)
-        self.memory = [np.zeros((blocks * _SLOTS), np.int64) for _ in range(2)]
+        self.slots, self.levels = self.row * _SLOTS, self.row * 4
+        self.memory = [np.zeros(blocks * _SLOTS, np.int32) for _ in range(2)]
         self.trust = [np.full(blocks * 4, 1 << (_WHOLE - 2), np.int64) for _ in range(2)]
         self.last = np.zeros(blocks, np.int64)
         self.before = np.zeros(blocks, np.int64)
 
     def predict(self):
         """Shares of orders 2 and 1, at most 63/64 together; 0 means no prediction."""
-        base = self.row * _SLOTS
-        self.place = [base + ((self.last * 40503 + self.before * 30011 + 7) >> 3) % _SLOTS,
-                      base + (self.last * 40503 >> 3) % _SLOTS]
-        entry = [m[p] for m, p in zip(self.memory, self.place, strict=True)]
+        by_last = self.last * 40503
+        self.place = [self.slots + ((by_last + self.before * 30011 + 7 >> 3) & _SLOTS - 1),
+                      self.slots + (by_last >> 3 & _SLOTS - 1)]
+        entry = [m.take(p) for m, p in zip(self.memory, self.place, strict=True)]
         self.guess = [(e >> 2) - 1 for e in entry]
-        self.level = [self.row * 4 + (e & 3) for e in entry]
+        self.level = [self.levels + (e & 3) for e in entry]
         self.known = [entry[0] > 0, (entry[1] > 0) & (self.guess[1] != self.guess[0])]
-        second = self.trust[0][self.level[0]] * self.known[0]
-        first = (self.trust[1][self.level[1]] * ((1 << _WHOLE) - second) >> _WHOLE) * self.known[1]
+        self.share = [t.take(at) for t, at in zip(self.trust, self.level, strict=True)]
+        second = self.share[0] * self.known[0]
+        first = (self.share[1] * ((1 << _WHOLE) - second) >> _WHOLE) * self.known[1]
         return second, first
 
     def learn(self, ids: np.ndarray) -> None:
+        fresh = (ids + 1) << 2
         for order in range(2):
             hit = self.guess[order] == ids
-            level = self.level[order]
-            trust = self.trust[order][level]
-            goal = np.where(hit, (1 << _WHOLE) * 7 // 8, 1 << (_WHOLE - 9))
-            self.trust[order][level] = np.where(self.known[order], trust + ((goal - trust) >> 4), trust)
-            streak = np.minimum((level & 3) + 1, 3) * hit
-            self.memory[order][self.place[order]] = ((ids + 1) << 2) + streak
+            level, trust = self.level[order], self.share[order]
+            goal = hit * ((1 << _WHOLE) * 7 // 8 - _LEAST_TRUST) + _LEAST_TRUST
+            self.trust[order][level] = trust + ((goal - trust) >> 4) * self.known[order]
+            self.memory[order][self.place[order]] = fresh + np.minimum((level & 3) + 1, 3) * hit
         self.before, self.last = self.last, ids
 
 
@@ -90,7 +92,7 @@ def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
     for now, at in zip(columns, rank, strict=True):
         second, first = mixer.predict()
         unit = ((1 << _WHOLE) - second - first) >> _TABLE
-        start, width = second + first + start_of[at] * unit, share[at] * unit
+        start, width = second + first + start_of.take(at) * unit, share.take(at) * unit
         hit = (mixer.guess[1] == now) & (first > 0)
         start, width = np.where(hit, second, start), np.where(hit, first, width)
         hit = (mixer.guess[0] == now) & (second > 0)
@@ -133,7 +135,7 @@ def decode(segment: bytes) -> np.ndarray:
         at += 4 * n
         return np.frombuffer(segment, "<u4", n, at - 4 * n)
 
-    found, share, used, sums = take(distinct).astype(np.int64), take(distinct), take(blocks).astype(np.int64), take(blocks)
+    found, share, used, sums = take(distinct).astype(np.int64), take(distinct).astype(np.int64), take(blocks).astype(np.int64), take(blocks)
     body = np.concatenate([take(int(used.sum())), np.zeros(2, "<u4")]).astype(np.uint64)
     start_of = np.concatenate([[0], np.cumsum(share, dtype=np.int64)])
     rank_at = np.repeat(np.arange(distinct), share)
@@ -149,10 +151,12 @@ def decode(segment: bytes) -> np.ndarray:
         unit = ((1 << _WHOLE) - second - first) >> _TABLE
         step = size >> np.uint64(_WHOLE)
         target = np.minimum(rest // step, np.uint64((1 << _WHOLE) - 1)).astype(np.int64)
-        rank = rank_at[np.clip((target - second - first) // unit, 0, (1 << _TABLE) - 1)]
-        start, width = second + first + start_of[rank] * unit, share[rank] * unit
-        now = found[rank]
-        hit = target < second + first
+        both = second + first
+        # Both numbers have 24 bits at most, so that the quotient's whole part is exact.
+        rank = rank_at.take(((target - both) / unit).astype(np.int64), mode="clip")
+        start, width = both + start_of.take(rank) * unit, share.take(rank) * unit
+        now = found.take(rank)
+        hit = target < both
         start, width, now = np.where(hit, second, start), np.where(hit, first, width), np.where(hit, mixer.guess[1], now)
         hit = target < second
         start, width, now = np.where(hit, 0, start), np.where(hit, second, width), np.where(hit, mixer.guess[0], now)
