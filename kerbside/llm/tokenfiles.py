@@ -25,6 +25,7 @@ from kerbside.session import checkpoint_dir
 END_ID = 1
 SEGMENT_IDS = 2_000_000
 VOCABULARY = "word_bpe_49k.json"
+_TEXTS_AT_ONCE = 500
 
 
 def pack_segment(doc_ids: list[int], sizes: list[int], ids: np.ndarray) -> bytes:
@@ -61,13 +62,15 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
                 ["first_doc", "n_ids", "segment"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                buffer = text.as_buffer()
-                ids, _ = words.tokens(words.numbers(caseless_words(buffer.to_pybytes() if buffer else b"")))
-                doc_ids.append(doc_id)
-                sizes.append(len(ids) + 1)
-                parts += [ids, np.array([end_id], np.uint32)]
-                held += len(ids) + 1
+            for at in range(0, len(batch), _TEXTS_AT_ONCE):
+                part = batch.slice(at, _TEXTS_AT_ONCE)
+                text_of, found = caseless_words(part.column(1))
+                ids, n_ids = words.look_up(found)
+                n_ids = np.bincount(text_of, n_ids, len(part)).astype(np.int64)
+                doc_ids += part.column(0).to_pylist()
+                sizes += (n_ids + 1).tolist()
+                parts.append(np.insert(ids, np.cumsum(n_ids), end_id))
+                held += len(parts[-1])
                 if held >= segment_ids:
                     yield segment()
                     doc_ids, sizes, parts, held = [], [], [], 0

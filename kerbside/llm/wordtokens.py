@@ -7,15 +7,15 @@ tokenizing the text.  The table of known words is bounded and starts afresh when
 
 from __future__ import annotations
 
-import re
+import os
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 KNOWN_WORDS = 1_000_000
-_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-_STOP = re.compile(rb"(?<=[a-z0-9])([.,])(?=[\x20\x09-\x0D]|$)")
 
 
 class WordTokens(dict):
@@ -26,6 +26,8 @@ class WordTokens(dict):
 
     def __init__(self, path: str, prefix: str = ""):
         super().__init__()
+        # A task has one core; the tokenizer's own threads would only get in each other's way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.prefix = prefix
         self._restart()
@@ -63,6 +65,10 @@ class WordTokens(dict):
         at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
         return self.ids[at], sizes
 
+    def look_up(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words that repeat: each distinct one is looked up once."""
+        return self.tokens(self.numbers(words.dictionary.to_pylist())[words.indices.to_numpy()])
+
 
 @lru_cache(maxsize=4)
 def word_tokens(path: str, prefix: str = "") -> WordTokens:
@@ -70,16 +76,26 @@ def word_tokens(path: str, prefix: str = "") -> WordTokens:
     return WordTokens(path, prefix)
 
 
-def small_words(text: bytes) -> list[bytes]:
-    """Words between ASCII white space, with A-Z as a-z."""
-    return text.translate(_LOWER).split()
+def _split(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    words = pc.ascii_split_whitespace(texts)
+    text_of, flat = pc.list_parent_indices(words), words.flatten()
+    full = pc.not_equal(flat, "")
+    return text_of.filter(full).to_numpy(), flat.filter(full).view(pa.binary()).dictionary_encode()
+
+
+def small_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Words between ASCII white space, with A-Z as a-z, and the place of the text that each is from.
+
+    ``texts`` are binary, so that damaged UTF-8 does no harm; null ones have no words.
+    """
+    return _split(pc.ascii_lower(pc.fill_null(texts.view(pa.string()), "")))
 
 
-def caseless_words(text: bytes) -> list[bytes]:
-    """Pieces for a tokenizer that ignores case and splits off punctuation.
+def caseless_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The same for a tokenizer that ignores case and splits off punctuation, which leaves fewer distinct words.
 
     Texts that may hold a special token's string keep their case, since that string counts as written.
     """
-    if b"<|" in text:
-        return text.split()
-    return _STOP.sub(rb" \1", text.translate(_LOWER)).split()
+    texts = pc.fill_null(texts.view(pa.string()), "")
+    apart = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z0-9])([.,])([ \t-\r]|$)", r"\1 \2\3")
+    return _split(pc.if_else(pc.match_substring(texts, "<|"), texts, apart))
