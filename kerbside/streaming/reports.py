@@ -7,15 +7,15 @@ Spark's file sink, whose commit log makes every micro-batch land exactly
 once.  Restarting a job with the same checkpoint therefore resumes where it
 stopped: nothing is lost and nothing is written twice.
 
-Stateful jobs keep one small state per key (a crash or an hour) and emit
+Stateful jobs keep one small state per key (a crash or a delivery) and emit
 *changes* -- for example "-1 crash on the old date, +1 on the new one" when
 a correction moves a crash -- so that the current figures are a plain sum
 over the change log, which handles late and corrected reports without ever
 dropping a delivery for lateness.
 
 The state of the deduplicating and per-crash operators grows with the
-number of distinct deliveries and crashes; on large feeds set
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+number of distinct deliveries and crashes, so it is kept in RocksDB, on disk,
+unless the session names another state store.
 """
 
 from __future__ import annotations
@@ -40,6 +40,9 @@ REPORT_SCHEMA = (
     "LONGITUDE double, NARRATIVE string"
 )
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 LATE_FIRST_REPORT_MICROS = 30 * 24 * 3_600_000_000
 
 # The per-group state functions below run in executors' Python workers; ship
@@ -60,7 +63,15 @@ def _start(df: DataFrame, path: str, checkpoint: str, once: bool) -> StreamingQu
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start(path)
+    conf = df.sparkSession.conf
+    if conf.get(STATE_STORE_KEY, None) is not None:
+        return writer.start(path)
+    # A query copies the session's settings when it starts.
+    conf.set(STATE_STORE_KEY, ROCKSDB)
+    try:
+        return writer.start(path)
+    finally:
+        conf.unset(STATE_STORE_KEY)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -101,9 +112,8 @@ def _current_report_changes(key: tuple, batches: Iterator[pd.DataFrame],
                             state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep a crash's winning delivery; emit -1/+1 changes when it moves."""
     old = state.get if state.exists else None
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["version", "received", "seq"], kind="mergesort")
-    top = rows.iloc[-1]
+    order = ["version", "received", "seq"]
+    top = pd.concat([rows.sort_values(order).tail(1) for rows in batches]).sort_values(order).iloc[-1]
     candidate = (int(top["version"]), int(top["received"]), int(top["seq"]), str(top["status"]),
                  int(top["crash_day"]), bool(top["fatal"]))
     if old is not None and tuple(old[:3]) >= candidate[:3]:
@@ -156,92 +166,87 @@ def daily_crash_counts(spark: SparkSession, landing: str, changes: str, checkpoi
 
 ALERT_SCHEMA = ("CRASH_ID string, REPORT_SEQ bigint, RECEIVED_TS timestamp, "
                 "TOT_DEATH_CNT int, CRASH_SEV_ID string")
+ALERT_LOG_SCHEMA = f"{ALERT_SCHEMA}, received bigint, notify boolean"
 
 
-def _first_fatal(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """Raise one alert per crash from its earliest fatal delivery."""
-    if state.exists:
+def _earliest_fatal(key: tuple, batches: Iterator[pd.DataFrame],
+                    state: GroupState) -> Iterator[pd.DataFrame]:
+    """Log a crash's earliest fatal delivery, and again whenever an earlier one arrives."""
+    order = ["received", "REPORT_SEQ"]
+    first = pd.concat([rows.sort_values(order).head(1) for rows in batches]).sort_values(order).head(1)
+    rank = (int(first["received"].iloc[0]), int(first["REPORT_SEQ"].iloc[0]))
+    known = state.exists
+    if known and tuple(state.get) <= rank:
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["RECEIVED_TS", "REPORT_SEQ"], kind="mergesort").head(1)
-    state.update((True,))
-    yield first[["CRASH_ID", "REPORT_SEQ", "RECEIVED_TS", "TOT_DEATH_CNT", "CRASH_SEV_ID"]]
+    state.update(rank)
+    yield first.assign(notify=not known)
 
 
 def start_fatal_alerts(stream: DataFrame, alerts: str, checkpoint: str,
                        once: bool = True) -> StreamingQuery:
-    """Append one alert per crash, from the first delivery that reports a death.
+    """Log one alert per crash, when a delivery first reports a death.
 
     Deliveries are fatal when TOT_DEATH_CNT is above 0 or CRASH_SEV_ID is
-    'FATAL'.  The per-crash state remembers that the alert was raised, so
-    later fatal versions, repeats, restarts and VOIDs raise nothing.
+    'FATAL'.  The row that raises the alert has ``notify`` set.  If a fatal
+    delivery received earlier arrives after it, the log gets a correction
+    without ``notify``.  Later fatal versions, repeats, restarts and VOIDs
+    add nothing.
     """
     fatal = stream.where((F.col("TOT_DEATH_CNT") > 0) | (F.col("CRASH_SEV_ID") == "FATAL"))
-    raised = fatal.select("CRASH_ID", "REPORT_SEQ", "RECEIVED_TS", "TOT_DEATH_CNT",
-                          "CRASH_SEV_ID").groupBy("CRASH_ID").applyInPandasWithState(
-        _first_fatal, ALERT_SCHEMA, "raised boolean", "append", GroupStateTimeout.NoTimeout)
+    # Deliveries without a time of receipt come last.
+    received = F.coalesce(F.unix_micros("RECEIVED_TS"), F.lit(2 ** 63 - 1))
+    raised = fatal.select("CRASH_ID", "REPORT_SEQ", "RECEIVED_TS", "TOT_DEATH_CNT", "CRASH_SEV_ID",
+                          received.alias("received")).groupBy("CRASH_ID").applyInPandasWithState(
+        _earliest_fatal, ALERT_LOG_SCHEMA, "received bigint, seq bigint", "append",
+        GroupStateTimeout.NoTimeout)
     return _start(raised, alerts, checkpoint, once)
 
 
+def current_alerts(log: DataFrame) -> DataFrame:
+    """One row per alerted crash, with all corrections made."""
+    columns = ["REPORT_SEQ", "RECEIVED_TS", "TOT_DEATH_CNT", "CRASH_SEV_ID"]
+    earliest = F.min_by(F.struct(*columns), F.struct("received", "REPORT_SEQ"))
+    return log.groupBy("CRASH_ID").agg(earliest.alias("first")).select(
+        "CRASH_ID", *[f"first.{c}" for c in columns])
+
+
 def fatal_crash_alerts(spark: SparkSession, landing: str, alerts: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every delivery now in ``landing``; return all alerts raised."""
+    """Process every delivery now in ``landing``; return the alert of each crash."""
     stream = report_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     _run(start_fatal_alerts(stream, alerts, checkpoint))
-    return spark.read.schema(ALERT_SCHEMA).parquet(alerts)
+    return current_alerts(spark.read.schema(ALERT_LOG_SCHEMA).parquet(alerts))
 
 
 # --- stream_hourly_receipts ----------------------------------------------------------------
 
-HOURLY_DELTA_SCHEMA = "window_start timestamp, deliveries int, crashes int, late_first_reports int"
-HOURLY_STATE_SCHEMA = "seqs array<bigint>, crashes array<string>"
-
-
-def _hour_changes(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per hour of receipt, count deliveries and crashes not seen before."""
-    seen_seqs, seen_crashes = (set(state.get[0]), set(state.get[1])) if state.exists else (set(), set())
-    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("REPORT_SEQ")
-    fresh = rows[~rows["REPORT_SEQ"].isin(seen_seqs)]
-    if fresh.empty:
-        return
-    new_crashes = set(fresh["CRASH_ID"]) - seen_crashes
-    late = int(fresh["late_first"].sum())
-    state.update((sorted(seen_seqs | set(int(s) for s in fresh["REPORT_SEQ"])),
-                  sorted(seen_crashes | new_crashes)))
-    yield pd.DataFrame({"window_start": [fresh["window_start"].iloc[0]],
-                        "deliveries": [len(fresh)], "crashes": [len(new_crashes)],
-                        "late_first_reports": [late]})
+HOURLY_RECEIPT_SCHEMA = "window_start timestamp, REPORT_SEQ bigint, CRASH_ID string, late_first boolean"
 
 
-def start_hourly_receipts(stream: DataFrame, changes: str, checkpoint: str,
+def start_hourly_receipts(stream: DataFrame, receipts: str, checkpoint: str,
                           once: bool = True) -> StreamingQuery:
-    """Log, per whole UTC hour of receipt, the deliveries, crashes and late
-    first reports that are new to that hour."""
+    """Log each distinct delivery with its whole UTC hour of receipt, and
+    whether it is a late first report."""
     delay = F.unix_micros("RECEIVED_TS") - F.unix_micros("CRASH_TS")
     keyed = stream.select(
         utc_hour_start("RECEIVED_TS").alias("window_start"), "REPORT_SEQ", "CRASH_ID",
         ((F.col("REPORT_VERSION") == 1) & (delay > LATE_FIRST_REPORT_MICROS)).alias("late_first"))
-    deltas = keyed.groupBy("window_start").applyInPandasWithState(
-        _hour_changes, HOURLY_DELTA_SCHEMA, HOURLY_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    return _start(deltas, changes, checkpoint, once)
+    return _start(keyed.dropDuplicates(), receipts, checkpoint, once)
 
 
-def hourly_receipts_from_changes(changes: DataFrame) -> DataFrame:
-    """Hourly delivery, crash and late-first-report counts from the change log."""
-    return changes.groupBy("window_start").agg(
-        F.sum("deliveries").cast("bigint").alias("deliveries"),
-        F.sum("crashes").cast("bigint").alias("crashes"),
-        F.sum("late_first_reports").cast("bigint").alias("late_first_reports")).select(
+def hourly_counts(receipts: DataFrame) -> DataFrame:
+    """Hourly delivery, crash and late-first-report counts from the logged receipts."""
+    return receipts.groupBy("window_start").agg(
+        F.count_distinct("REPORT_SEQ").alias("deliveries"),
+        F.count_distinct("CRASH_ID").alias("crashes"),
+        F.count_distinct(F.when(F.col("late_first"), F.col("REPORT_SEQ"))).alias("late_first_reports")).select(
         "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "deliveries", "crashes", "late_first_reports")
 
 
-def hourly_receipts(spark: SparkSession, landing: str, changes: str, checkpoint: str,
+def hourly_receipts(spark: SparkSession, landing: str, receipts: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every delivery now in ``landing``; return hourly receipt counts."""
     stream = report_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    _run(start_hourly_receipts(stream, changes, checkpoint))
-    return hourly_receipts_from_changes(spark.read.schema(HOURLY_DELTA_SCHEMA).parquet(changes))
+    _run(start_hourly_receipts(stream, receipts, checkpoint))
+    return hourly_counts(spark.read.schema(HOURLY_RECEIPT_SCHEMA).parquet(receipts))
