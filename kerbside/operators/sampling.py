@@ -24,7 +24,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.skew import DEFAULT_HOT_ROWS, split_hot_join
+from kerbside.session import computed_once
 
+# Most strata whose thresholds are broadcast: a few short columns each.
+BROADCAST_STRATA = 100_000
 _TWO_63 = float(2 ** 63)
 
 
@@ -50,13 +53,16 @@ def _thresholds(fraction: float, failure: float = 1e-9):
 
 
 def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int,
-                      hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                      hot_rows: int = DEFAULT_HOT_ROWS,
+                      broadcast_strata: int = BROADCAST_STRATA) -> DataFrame:
     """Exactly ``round(fraction * n)`` rows of each stratum of ``n`` rows.
 
     The full table is scanned once to size the strata and once to keep the
-    rows below the reject threshold; ranking touches only the waitlist.
-    NULL is a stratum of its own.  Strata of more than ``hot_rows`` rows are
-    matched with their thresholds in place (``kerbside.operators.skew``).
+    rows below the reject threshold, which are stored; ranking touches only the
+    waitlist.  NULL is a stratum of its own.  Up to ``broadcast_strata`` strata
+    have their thresholds sent to every task, so that no full row is shuffled.
+    Beyond that they are joined, those of more than ``hot_rows`` rows in place
+    (``kerbside.operators.skew``).
     """
     columns = df.columns
     q1, q2 = _thresholds(fraction)
@@ -64,11 +70,15 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int,
     key = F.concat(F.when(F.col(stratum).isNull(), F.lit("0")).otherwise(F.lit("1")),
                    F.coalesce(F.col(stratum).cast("string"), F.lit("")))
     scored = df.select("*", key.alias("_s"), uniform_hash(columns, seed).alias("_u"))
-    sizes = (scored.groupBy("_s").agg(F.count(F.lit(1)).alias("_n"))
-             .select("_s", q1(F.col("_n")).alias("_q1"), q2(F.col("_n")).alias("_q2"),
-                     F.round(F.col("_n") * F.lit(fraction)).cast("bigint").alias("_k")))
-    candidates = split_hot_join(scored, sizes, "_s", "inner", hot_rows).where(
-        F.col("_u") < F.col("_q2"))
+    sizes = computed_once(
+        scored.groupBy("_s").agg(F.count(F.lit(1)).alias("_n"))
+        .select("_s", q1(F.col("_n")).alias("_q1"), q2(F.col("_n")).alias("_q2"),
+                F.round(F.col("_n") * F.lit(fraction)).cast("bigint").alias("_k")))
+    if sizes.count() <= broadcast_strata:
+        matched = scored.join(F.broadcast(sizes), "_s")
+    else:
+        matched = split_hot_join(scored, sizes, "_s", "inner", hot_rows)
+    candidates = computed_once(matched.where(F.col("_u") < F.col("_q2")))
     tally = candidates.groupBy("_s", "_k").agg(
         F.count_if(F.col("_u") < F.col("_q1")).alias("_a"),
         F.count(F.lit(1)).alias("_c"))
@@ -82,7 +92,9 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int,
               .where(F.col("_r") <= F.col("_k") - F.col("_a")))
     # Strata where the thresholds missed (or that had no candidate): rank in full.
     missed = sizes.join(good, "_s", "left_anti").where(F.col("_k") > 0)
+    sample = accepted.select(*columns).unionByName(filled.select(*columns))
+    if missed.isEmpty():
+        return sample
     redone = (scored.join(missed.select("_s", "_k"), "_s")
               .withColumn("_r", F.row_number().over(by_u)).where(F.col("_r") <= F.col("_k")))
-    return (accepted.select(*columns).unionByName(filled.select(*columns))
-            .unionByName(redone.select(*columns)))
+    return sample.unionByName(redone.select(*columns))

@@ -19,17 +19,22 @@ from pyspark.sql import functions as F
 from kerbside.functions.labels import normalized_vin
 from kerbside.operators.components import min_label_components
 from kerbside.operators.reports import current_reports
+from kerbside.operators.skew import DEFAULT_HOT_ROWS, split_hot_join
 from kerbside.session import output_root
 from kerbside.sources.extract import Extract
 
 
-def vin_crash_components(units: DataFrame) -> DataFrame:
-    """Per crash with a valid VIN: its component's smallest crash id and size."""
+def vin_crash_components(units: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Per crash with a valid VIN: its component's smallest crash id and size.
+
+    One component may hold a third of all crashes; those of more than ``hot_rows``
+    get their size in place, without meeting in one task.
+    """
     edges = units.select("CRASH_ID", normalized_vin("VIN").alias("vin")).where(
         F.col("vin").isNotNull())
     labels = min_label_components(edges, "CRASH_ID", "vin")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "component").select(
+    return split_hot_join(labels, sizes, "component", "inner", hot_rows).select(
         "CRASH_ID", F.col("component").alias("component_id"), "component_size")
 
 

@@ -76,6 +76,7 @@ def test_sample_of_a_dominant_stratum(spark):
     df = spark.createDataFrame(rows, "s string, v int")
     got = Counter(r["s"] for r in stratified_sample(df, "s", 0.05, seed=3).collect())
     assert got == {"big": 1000, None: 150}
-    hot = Counter(r["s"] for r in stratified_sample(df, "s", 0.05, seed=3, hot_rows=100).collect())
+    hot = Counter(r["s"] for r in stratified_sample(df, "s", 0.05, seed=3, hot_rows=100,
+                                                      broadcast_strata=0).collect())
     assert hot == got
     assert stratified_sample(df, "s", 0.05, 3).where(F.col("s") == "tiny").count() == 0

@@ -70,8 +70,10 @@ def test_long_chain_settles_to_its_smallest_item(spark):
 def test_vin_components_match_union_find(spark, request, which):
     data_dir = request.getfixturevalue(which)
     units = Extract(spark, data_dir).crash_units
-    got = {r["CRASH_ID"]: (r["component_id"], r["component_size"])
-           for r in linkage.vin_crash_components(units).collect()}
+    got, hot = ({r["CRASH_ID"]: (r["component_id"], r["component_size"])
+                 for r in linkage.vin_crash_components(units, n).collect()} for n in (1_000_000, 2))
+    # The same with nearly every component treated as hot.
+    assert hot == got
     pairs = []
     for r in units.select("CRASH_ID", "VIN").collect():
         vin = (r["VIN"] or "").strip().upper()
