@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import is_digits
+from kerbside.functions.numbers import is_digits, trimmed
 
 
 def _col(c: Column | str) -> Column:
@@ -23,8 +23,8 @@ def damage_level(c: Column | str) -> Column:
 
 def normalized_vin(c: Column | str) -> Column:
     """VIN trimmed and upper-cased, or NULL when it is not 17 letters/digits."""
-    vin = F.upper(F.trim(_col(c)))
-    return F.when(vin.rlike(r"^[A-Z0-9]{17}$"), vin)
+    vin = F.upper(trimmed(c))
+    return F.when(vin.rlike(r"^[A-Z0-9]{17}\z"), vin)
 
 
 def age_band(age: Column | str) -> Column:
@@ -44,12 +44,12 @@ def age_band(age: Column | str) -> Column:
 
 def normalized_charge(c: Column | str) -> Column:
     """Charge text trimmed, inner white space runs collapsed, upper-cased."""
-    return F.upper(F.regexp_replace(F.trim(_col(c)), r"\s+", " "))
+    return F.upper(F.regexp_replace(trimmed(c), r"\s+", " "))
 
 
 def test_result(c: Column | str) -> Column:
     """Alcohol or drug test result folded to POSITIVE, NEGATIVE or OTHER."""
-    folded = F.upper(F.trim(_col(c)))
+    folded = F.upper(trimmed(c))
     return (F.when(folded == "POSITIVE", "POSITIVE")
             .when(folded == "NEGATIVE", "NEGATIVE")
             .otherwise("OTHER"))

@@ -17,13 +17,18 @@ DECIMAL_NUMERAL = r"^\s*[+-]?[0-9]+(\.[0-9]*)?\s*$"
 # Its integer part, with the sign.
 INTEGER_PART = r"^\s*([+-]?[0-9]+)"
 # Only digits, nothing else (no space, sign or point).
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: Column | str) -> Column:
+    """Text without white space around it: spaces, tabs and line breaks."""
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\f\r"))
+
+
 def is_decimal_numeral(c: Column | str) -> Column:
     """True when the text reads as a decimal numeral; NULL for NULL input."""
     return _col(c).rlike(DECIMAL_NUMERAL)
@@ -41,7 +46,7 @@ def lenient_int(c: Column | str) -> Column:
 def lenient_double(c: Column | str) -> Column:
     """Value of a decimal numeral as a double; else NULL."""
     c = _col(c)
-    return F.when(is_decimal_numeral(c), F.trim(c).try_cast("double"))
+    return F.when(is_decimal_numeral(c), trimmed(c).try_cast("double"))
 
 
 def is_death(c: Column | str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from kerbside.functions import labels, numbers
 from kerbside.plans import timeline
 from kerbside.session import checkpoint_dir, output_root
 from kerbside.streaming.reports import REPORT_SCHEMA
@@ -68,3 +69,12 @@ def test_computed_once_keeps_rows_and_cuts_lineage(spark, sf001):
     with contextlib.redirect_stdout(buffer):
         stored.explain()
     assert "FileScan" not in buffer.getvalue()
+
+
+def test_white_space_around_values(spark):
+    # Made-up values with tabs and line breaks around them.
+    df = spark.createDataFrame([("\tspeeding  over\nlimit\r\n", "12\n", "\t1hgcm82633a004352\n", "\tPositive\n", "\t1.5\n")],
+                               "charge string, age string, vin string, test string, number string")
+    row = df.select(labels.normalized_charge("charge"), numbers.is_digits("age"), labels.normalized_vin("vin"),
+                    labels.test_result("test"), numbers.lenient_double("number")).first()
+    assert tuple(row) == ("SPEEDING OVER LIMIT", False, "1HGCM82633A004352", "POSITIVE", 1.5)
