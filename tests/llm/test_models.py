@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from kerbside.llm import language, lm_score, quality_model
 from tests.llm.conftest import words
@@ -73,3 +74,31 @@ def test_text_scores_count_tokens_and_stay_finite(documents):
     assert found[0].train_tokens == 5
     assert abs(found[1].base_score - np.log10(2.1 / (5 + 0.1 * 4))) < 1e-9
     assert all(np.isfinite([r.score, r.base_score]).all() and r.score < 0 for r in found.values())
+
+
+def test_all_of_every_training_text_shapes_the_context_scores(documents):
+    # More and longer texts than a fixed sample would hold, with a word at the very end.
+    docs = documents(*["a b"] * 2_500, "a b " * 40_000 + "zebra")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], lm_score.VOCABULARY)
+    pieces = lm_score.text_pieces(docs, path)
+    _, following = lm_score.transitions(r.ids for r in pieces.collect())
+    whole = Tokenizer.from_file(path).encode(" zebra", add_special_tokens=False).ids
+    a, b = (Tokenizer.from_file(path).encode(w, add_special_tokens=False).ids[0] for w in (" a", " b"))
+    counts = np.bincount(following, minlength=lm_score.VOCABULARY_SIZE)
+    assert (counts[a], counts[b], counts[lm_score.END_ID], counts[whole[0]]) == (42_500, 42_500, 2_501, 1)
+    near = lm_score.neighbour_counts(pieces, np.array([a, b, lm_score.END_ID]))
+    assert (near[0, 1], near[1, 0], near[1, 2], near[1, 3]) == (42_500, 39_999, 2_500, 1)
+
+
+def test_every_learner_adds_to_the_attention_weights(documents):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], lm_score.VOCABULARY)
+    docs = documents(*[f"{'red blue' if k % 2 else 'blue red'} " * 30 for k in range(60)], None)
+    words = lm_score.count_words(docs)
+    ids, _ = lm_score.count_ids(words, path)
+    ids[lm_score.END_ID] = 61
+    begins = np.arange(lm_score.VOCABULARY_SIZE) > 0
+    for learner_ids in (10_000, 200):
+        model = lm_score.fit(docs, path, ids, begins, learner_ids)
+        text = np.frombuffer(lm_score.text_pieces(docs.where("doc_id = 1"), path).head().ids, "<u2")[1:].astype(np.int64)
+        logs, _ = lm_score.score_ids(model, text, np.array([len(text)]))
+        assert logs[2:-1].mean() > -0.1
