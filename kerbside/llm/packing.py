@@ -1,6 +1,6 @@
 """Documents packed into training windows, best fit first, without conflicts.
 
-A window holds ``capacity`` tokens.  A document longer than that fills whole windows, and
+A window holds ``capacity`` tokens, which are ids of the vocabulary that token files use.  A document longer than that fills whole windows, and
 its rest is packed with others.  Rests are placed from long to short, each into the
 window with the least room that still takes it and that has neither a copy of it nor
 ``per_source`` texts of its source already.  Open windows are kept in order of the
@@ -14,6 +14,7 @@ itself, so a group's memory is bounded and any number of executors can take part
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, insort
 from collections import Counter
 
@@ -23,11 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.textwords import slices, word_spans
+from kerbside.llm.tokenfiles import VOCABULARY
+from kerbside.llm.wordtokens import caseless_words, word_tokens
 
 CAPACITY = 2048
 PER_SOURCE = 2
 GROUP_DOCUMENTS = 8_192
+_TEXTS_AT_ONCE = 500
 
 
 def best_fit(sizes: list[int], sources: list, copies: list, capacity: int, per_source: int) -> list[int]:
@@ -66,20 +69,24 @@ def best_fit(sizes: list[int], sources: list, copies: list, capacity: int, per_s
 
 
 def token_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """(doc_id, source, copies, n_tokens): words of each whole text and one end mark.
+    """(doc_id, source, copies, n_tokens): ids of each whole text and one end id.
 
     ``copies`` is a hash of the text, equal for equal texts; null counts as an empty text.
     """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
     def run(batches):
+        words = word_tokens(vocabulary)
         for batch in batches:
-            counts = [np.diff(word_spans(data, offsets)[2]) + 1 for _, data, offsets in slices(batch.column(3))]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(np.concatenate(counts or [np.empty(0, int)]), pa.int64())],
-                ["doc_id", "source", "copies", "n_tokens"])
+            for at in range(0, len(batch), _TEXTS_AT_ONCE):
+                part = batch.slice(at, _TEXTS_AT_ONCE)
+                text_of, found = caseless_words(part.column(3))
+                counts = np.bincount(text_of, words.look_up(found)[1], len(part)).astype(np.int64) + 1
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(counts)], ["doc_id", "source", "copies", "n_tokens"])
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-                       F.xxhash64(text).alias("copies"), text.alias("text")).mapInArrow(
+                       F.xxhash64(text).alias("copies"), text.cast("binary").alias("text")).mapInArrow(
         run, "doc_id long, source string, copies long, n_tokens long")
 
 

@@ -73,6 +73,13 @@ def test_packing_places_every_token_once_without_conflicts(documents, spark):
     assert packing.pack(items.where("doc_id < 0")).collect() == []
 
 
+def test_packing_counts_the_tokenizers_ids(documents):
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokenfiles.VOCABULARY))
+    texts = [*ODD, "x1" * 3000]
+    found = {r.doc_id: r.n_tokens for r in packing.token_counts(documents(*texts)).collect()}
+    assert found == {k: len(plain.encode(t or "", add_special_tokens=False).ids) + 1 for k, t in enumerate(texts)}
+
+
 def test_best_fit_takes_the_tightest_compatible_window():
     assert packing.best_fit([7, 6, 3, 2], ["a", "b", "a", None], [1, 2, 3, 4], 10, 1) == [0, 1, 1, 0]
 
