@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.llm.neardup import near_duplicates
 from kerbside.llm.tokenfiles import VOCABULARY
 from kerbside.llm.wordtokens import caseless_words, word_tokens
 
@@ -124,11 +125,28 @@ def pack(items: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURC
                 run, "doc_id long, part_start long, part_tokens long, window_id long, window_start long"))
 
 
-def packed_documents(docs: DataFrame) -> DataFrame:
-    """Where every document goes in windows of ``CAPACITY`` tokens."""
-    return pack(token_counts(docs).persist())
+def with_near_copies(items: DataFrame, groups: DataFrame) -> DataFrame:
+    """``items`` with the group of near duplicates as ``copies``.
+
+    ``groups`` comes from ``near_duplicates``.  Documents without shingles keep the hash of their text.
+    """
+    groups = (groups.where("n_shingles > 0").groupBy(F.col("id").alias("doc_id"))
+              .agg(F.min("component_id").alias("component_id")))
+    return items.join(groups, "doc_id", "left").select(
+        "doc_id", "source", F.coalesce("component_id", "copies").alias("copies"), "n_tokens")
+
+
+def packed_documents(docs: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Where every document goes in windows of ``CAPACITY`` tokens.
+
+    Equal texts never share a window.  Near copies don't either if their ``groups`` are given, which
+    documents that ``near_duplicates`` has already thinned out don't need.
+    """
+    items = token_counts(docs)
+    return pack((items if groups is None else with_near_copies(items, groups)).persist())
 
 
 def packed_documents_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Training windows over all documents."""
-    return packed_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """Training windows over all documents, near copies apart."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return packed_documents(docs, near_duplicates(docs))

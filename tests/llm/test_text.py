@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kerbside.llm import chat, decontaminate, idcoder, packing, quality_rules, sharding, tokenfiles
@@ -80,6 +81,17 @@ def test_packing_counts_the_tokenizers_ids(documents):
     assert found == {k: len(plain.encode(t or "", add_special_tokens=False).ids) + 1 for k, t in enumerate(texts)}
 
 
+def test_near_copies_never_share_a_window(spark, documents, tmp_path):
+    text = words(11, 100)
+    near = [text, text.upper(), text.replace(" ", "  ", 1), text + " more", *(words(k, 90) for k in range(20, 26)), None, "", ""]
+    documents(*near).withColumn("source", F.col("doc_id").cast("string")).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = packing.packed_documents_job(spark, str(tmp_path)).collect()
+    window = {r.doc_id: r.window_id for r in rows}
+    assert len(window) == len(near)
+    assert len({window[k] for k in range(4)}) == 4
+    assert len({window[k] for k in range(10, 13)}) == 3
+
+
 def test_best_fit_takes_the_tightest_compatible_window():
     assert packing.best_fit([7, 6, 3, 2], ["a", "b", "a", None], [1, 2, 3, 4], 10, 1) == [0, 1, 1, 0]
 
