@@ -7,8 +7,7 @@ kept if that mean reaches ``LEAST_RATIO``, which is the same for every
 document and every run.  Two plain rules come before it: a least number of words and a
 largest share of words in repeated runs of five.
 
-The trusted documents are labelled ones of good quality, ``TRUSTED_ROWS`` at most
-(those with the smallest hash of their id); the raw counts cover every document.
+The trusted documents are all that are labelled as good; the raw counts cover every document.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 from kerbside.session import computed_once
 
 BUCKETS = 1 << 13
-TRUSTED_ROWS = 50_000
 LEAST_RATIO = -0.15
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
@@ -49,7 +47,7 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
 
     Counts are smoothed by one, so without trusted documents every bucket still has a value.
     """
-    trusted = F.broadcast(trusted_ids.select("doc_id", F.lit(True).alias("trusted")))
+    trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted"))
     features = (docs.select("doc_id", "text").join(trusted, "doc_id", "left")
                 .select(F.col("trusted").isNotNull().alias("trusted"), F.explode(_words(F.col("text"))).alias("word")))
     counts = (features.groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).cast("int").alias("bucket"))
@@ -60,10 +58,10 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
     return [math.log(t / good) - math.log(r / raw) for r, t in pairs]
 
 
-def trusted_documents(labels: DataFrame, rows: int = TRUSTED_ROWS) -> DataFrame:
+def trusted_documents(labels: DataFrame) -> DataFrame:
     """Ids of documents labelled as good, and never as bad."""
     return (labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-            .where("quality = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("doc_id"))
+            .where("quality = 1").select("doc_id"))
 
 
 def rule_counts(docs: DataFrame) -> DataFrame:

@@ -140,3 +140,11 @@ def test_quality_rules_counts(spark, documents):
     assert (found[8].n_symbols, found[8].n_dup_lines, found[5].n_dup_lines) == (3, 1, 2)
     assert found[7].base_failed and not found[0].kept and found[6].kept
     assert quality_rules.quality_rules(documents("a").where("doc_id < 0"), labels).collect() == []
+
+
+def test_every_document_labelled_as_good_is_trusted(spark):
+    labels = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    docs = labels.select("doc_id", F.lit("good").alias("text"))
+    ratios = quality_rules.log_ratios(docs, quality_rules.trusted_documents(labels))
+    assert max(map(abs, ratios)) < 1e-9
+    assert quality_rules.trusted_documents(labels).count() == 60_000
