@@ -1,11 +1,13 @@
 """Quality rules: a likelihood ratio between trusted and raw text, and plain counts.
 
-Words are hashed to ``BUCKETS``.  Their counts over all documents and over trusted
-ones give two multinomials.  (Longer n-grams cost more here and tell good from bad less
-well.)  A document's verdict is the mean, over its words, of the logarithm of trusted against raw probability: it is
-kept if that mean reaches ``LEAST_RATIO``, which is the same for every
-document and every run.  Two plain rules come before it: a least number of words and a
-largest share of words in repeated runs of five.
+Words and pairs of neighbouring words are hashed to buckets.  Their counts over all documents and
+over trusted ones give two multinomials.  A document's verdict is the mean, over its words and pairs,
+of the logarithm of trusted against raw probability: it is kept if that mean reaches
+``LEAST_RATIO``, which is the same for every document and every run.  Two plain rules come
+before it: a least number of words and a largest share of words in repeated runs of five.
+
+Texts are read once.  What they leave is a row of counts and a two-byte number for each word, from
+which the pairs follow.  These rows, never texts, are joined to the labels.
 
 The trusted documents are all that are labelled as good; the raw counts cover every document.
 """
@@ -13,12 +15,14 @@ The trusted documents are all that are labelled as good; the raw counts cover ev
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.session import computed_once
+from kerbside.session import checkpoint_dir
 
+# Buckets for words, and as many again for pairs.
 BUCKETS = 1 << 13
 LEAST_RATIO = -0.15
 LEAST_WORDS = 10
@@ -42,20 +46,26 @@ def _hashed(docs: DataFrame) -> DataFrame:
                 "(a, b) -> xxhash64(a, b))")))
 
 
-def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
+# Buckets of a document's words and pairs, from those of its words.
+_FEATURES = (f"concat(words, zip_with(slice(words, 1, greatest(size(words) - 1, 0)), slice(words, 2, size(words)), "
+             f"(a, b) -> cast({BUCKETS} + pmod(xxhash64(a, b), {BUCKETS}) as smallint)))")
+
+
+def log_ratios(counted: DataFrame, trusted_ids: DataFrame) -> list[float]:
     """Logarithm of trusted against raw probability, for each bucket.
 
-    Counts are smoothed by one, so without trusted documents every bucket still has a value.
+    ``counted`` comes from ``rule_counts``.  Counts are smoothed by one, so without trusted
+    documents every bucket still has a value.
     """
-    trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted"))
-    features = (docs.select("doc_id", "text").join(trusted, "doc_id", "left")
-                .select(F.col("trusted").isNotNull().alias("trusted"), F.explode(_words(F.col("text"))).alias("word")))
-    counts = (features.groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).cast("int").alias("bucket"))
-              .agg(F.count("*").alias("raw"), F.count_if("trusted").alias("trusted")))
-    found = {r.bucket: (r.raw + 1, r.trusted + 1) for r in counts.collect()}
-    pairs = [found.get(k, (1, 1)) for k in range(BUCKETS)]
-    raw, good = (sum(p[k] for p in pairs) for k in (0, 1))
-    return [math.log(t / good) - math.log(r / raw) for r, t in pairs]
+    def by_bucket(rows: DataFrame) -> dict[int, int]:
+        features = rows.select(F.explode(F.expr(_FEATURES)).alias("bucket"))
+        return {r.bucket: r.n for r in features.groupBy("bucket").agg(F.count("*").alias("n")).collect()}
+
+    # Joined in the same way at every size.
+    trusted = counted.select("doc_id", "words").join(trusted_ids.hint("merge"), "doc_id", "left_semi")
+    raw, good = by_bucket(counted), by_bucket(trusted)
+    totals = [sum(found.values()) + 2 * BUCKETS for found in (raw, good)]
+    return [math.log((good.get(k, 0) + 1) / totals[1]) - math.log((raw.get(k, 0) + 1) / totals[0]) for k in range(2 * BUCKETS)]
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
@@ -65,7 +75,10 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
 
 
 def rule_counts(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) with the counts that the rules use, and the hashes of its words."""
+    """(doc_id, row, words) and the counts that the rules use, for each row of ``docs``.
+
+    ``row`` holds all columns of ``docs`` and ``words`` the bucket of each word.
+    """
     fours = "zip_with(slice(pairs, 1, greatest(size(pairs) - 2, 0)), slice(pairs, 3, size(pairs)), (a, b) -> xxhash64(a, b))"
     # A repeated run of five repeats its first four words, which few texts do.
     runs = ("if(size(array_distinct(fours)) = size(fours), null, zip_with(slice(fours, 1, size(fours) - 1), "
@@ -79,33 +92,36 @@ def rule_counts(docs: DataFrame) -> DataFrame:
                f"a.n + i + {RUN_WORDS} - greatest(i, a.upto) as n, i + {RUN_WORDS} as upto), a -> a.n), 0L)")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)) != "")
-    return (_hashed(docs).withColumn("fours", F.expr(fours)).withColumn("runs", F.expr(runs))
+    return (_hashed(docs.select("doc_id", "text", F.struct("*").alias("row"))).withColumn("fours", F.expr(fours)).withColumn("runs", F.expr(runs))
             .withColumn("ordered", F.expr(ordered)).withColumn("twice", F.expr(twice)).withColumn("lines", lines)
-            .select("doc_id", "singles", F.size("words").cast("long").alias("n_words"),
+            .select("doc_id", "row", F.expr(f"transform(singles, w -> cast(pmod(w, {BUCKETS}) as smallint))").alias("buckets"),
+                    F.size("words").cast("long").alias("n_words"),
                     F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
                     F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
                     (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-                    F.expr(covered).alias("n_repeat_words")))
+                    F.expr(covered).alias("n_repeat_words"))
+            .withColumnRenamed("buckets", "words"))
 
 
-def quality_rules(docs: DataFrame, labels: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
+def quality_rules(docs: DataFrame, labels: DataFrame, least_ratio: float = LEAST_RATIO, with_rows: bool = False) -> DataFrame:
     """One row for each row of ``docs``: the counts, ``ratio``, ``base_failed`` and ``kept``.
 
+    With ``with_rows``, the column ``row`` holds the whole row, so that it needn't be looked up again.
+
     Null, empty and blank texts have no words, a ratio of 0, and fail the plain rules.
     """
-    ratios = log_ratios(docs, trusted_documents(labels))
+    spark = docs.sparkSession
+    path = f"{checkpoint_dir(spark)}/quality-rules-{uuid.uuid4().hex}"
+    (rule_counts(docs) if with_rows else rule_counts(docs).drop("row")).write.parquet(path)
+    counted = spark.read.parquet(path)
+    ratios = log_ratios(counted, trusted_documents(labels))
     table = F.expr("cast(split('" + ",".join(f"{r:.5f}" for r in ratios) + "', ',') as array<double>)")
-    add = lambda total, f: total + F.get(table, F.pmod(f, F.lit(BUCKETS)).cast("int"))
-    summed = F.aggregate("singles", F.lit(0.0), add)
+    summed = F.aggregate(F.expr(_FEATURES), F.lit(0.0), lambda total, f: total + F.get(table, f))
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    verdicts = (rule_counts(docs.select("doc_id", "text"))
-                .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                        failed.alias("base_failed"),
-                        (summed / F.greatest(F.size("singles"), F.lit(1))).alias("ratio"))
-                .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio)))
-    # Stored, because a filter on the verdict would otherwise be pushed down and repeat the work.
-    return computed_once(verdicts)
+    return (counted.withColumn("base_failed", failed)
+            .withColumn("ratio", summed / F.greatest(2 * F.col("n_words") - 1, F.lit(1)))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio)).drop("words"))
 
 
 def quality_rules_job(spark: SparkSession, sf_dir: str) -> DataFrame:
