@@ -1,7 +1,7 @@
 """Documents packed into training windows, best fit first, without conflicts.
 
-A window holds ``capacity`` tokens, which are ids of the vocabulary that token files use.  A document longer than that fills whole windows, and
-its rest is packed with others.  Rests are placed from long to short, each into the
+A window holds ``capacity`` tokens, which are ids of the vocabulary that token files use.
+A document longer than that fills whole windows, and its rest is packed with others.  Rests are placed from long to short, each into the
 window with the least room that still takes it and that has neither a copy of it nor
 ``per_source`` texts of its source already.  Open windows are kept in order of the
 room left; the search starts at the tightest fit and moves on to the next successor until
@@ -15,6 +15,7 @@ itself, so a group's memory is bounded and any number of executors can take part
 from __future__ import annotations
 
 import os
+import uuid
 from bisect import bisect_left, insort
 from collections import Counter
 
@@ -25,13 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.neardup import near_duplicates
-from kerbside.llm.tokenfiles import VOCABULARY
-from kerbside.llm.wordtokens import caseless_words, word_tokens
+from kerbside.llm.tokenfiles import NO_ID, VOCABULARY
+from kerbside.llm.wordtokens import caseless_words, text_slices, word_tokens
+from kerbside.session import checkpoint_dir
 
 CAPACITY = 2048
 PER_SOURCE = 2
 GROUP_DOCUMENTS = 8_192
-_TEXTS_AT_ONCE = 500
 
 
 def best_fit(sizes: list[int], sources: list, copies: list, capacity: int, per_source: int) -> list[int]:
@@ -79,8 +80,7 @@ def token_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def run(batches):
         words = word_tokens(vocabulary)
         for batch in batches:
-            for at in range(0, len(batch), _TEXTS_AT_ONCE):
-                part = batch.slice(at, _TEXTS_AT_ONCE)
+            for part in text_slices(batch, 3):
                 text_of, found = caseless_words(part.column(3))
                 counts = np.bincount(text_of, words.look_up(found)[1], len(part)).astype(np.int64) + 1
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(counts)], ["doc_id", "source", "copies", "n_tokens"])
@@ -96,7 +96,7 @@ def pack(items: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURC
     """(doc_id, part_start, part_tokens, window_id, window_start) for every part of a document.
 
     ``items``: (doc_id, source, copies, n_tokens) with at least one token each.  Repeated rows are
-    packed as copies.  An empty table gives an empty result.
+    packed as copies, and a null id stays one.  An empty table gives an empty result.
     """
     groups = max(1, -(-items.count() // group_documents))
 
@@ -120,9 +120,12 @@ def pack(items: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURC
         out["window_id"] += group << 32
         return out
 
-    return (items.withColumn("group", F.pmod(F.xxhash64("doc_id", "copies"), F.lit(groups)).cast("int"))
+    # pandas would turn whole numbers next to a null into floating-point ones.
+    return (items.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
+            .withColumn("group", F.pmod(F.xxhash64("doc_id", "copies"), F.lit(groups)).cast("int"))
             .groupBy("group").applyInPandas(
-                run, "doc_id long, part_start long, part_tokens long, window_id long, window_start long"))
+                run, "doc_id long, part_start long, part_tokens long, window_id long, window_start long")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
 
 
 def with_near_copies(items: DataFrame, groups: DataFrame) -> DataFrame:
@@ -143,7 +146,10 @@ def packed_documents(docs: DataFrame, groups: DataFrame | None = None) -> DataFr
     documents that ``near_duplicates`` has already thinned out don't need.
     """
     items = token_counts(docs)
-    return pack((items if groups is None else with_near_copies(items, groups)).persist())
+    # Stored, since packing counts the items before it deals them out.
+    path = f"{checkpoint_dir(docs.sparkSession)}/packed-items-{uuid.uuid4().hex}"
+    (items if groups is None else with_near_copies(items, groups)).write.parquet(path)
+    return pack(docs.sparkSession.read.parquet(path))
 
 
 def packed_documents_job(spark: SparkSession, sf_dir: str) -> DataFrame:

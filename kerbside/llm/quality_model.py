@@ -175,6 +175,22 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     return fit(rows)
 
 
+def good_rows(docs: DataFrame, model: FactorisationMachine, least_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score at least ``least_score``, unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        machine = shared.value
+        for batch in batches:
+            texts = batch.select(["doc_id", "text", "n_chars"])
+            scores = [machine.score(words, np.ones(len(words), np.float32), first, dense)
+                      for words, first, dense in _featured(texts)]
+            if scores:
+                yield batch.filter(pa.array(np.concatenate(scores) >= least_score))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def quality_scores(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     """(doc_id, score) of every row; null and empty texts are scored by their dense features."""
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -3,7 +3,8 @@
 A segment holds the ids of consecutive documents, as ``kerbside.llm.idcoder`` writes them,
 after an index of document ids and lengths with a checksum of its own.  Segments are
 rows of a Parquet table, so that Spark commits each task's segments whole, also when an
-executor is lost, and any store that Spark reads will do.
+executor is lost, and any store that Spark reads will do.  Segments are numbered by
+task and place, in the order of their documents.
 """
 
 from __future__ import annotations
@@ -15,17 +16,19 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.idcoder import decode, encode
-from kerbside.llm.wordtokens import caseless_words, word_tokens
+from kerbside.llm.wordtokens import caseless_words, text_slices, word_tokens
 from kerbside.session import checkpoint_dir
 
 END_ID = 1
 SEGMENT_IDS = 2_000_000
 VOCABULARY = "word_bpe_49k.json"
-_TEXTS_AT_ONCE = 500
+# Stands for a null id in a segment's index, and sorts first as null does.
+NO_ID = -(1 << 63)
 
 
 def pack_segment(doc_ids: list[int], sizes: list[int], ids: np.ndarray) -> bytes:
@@ -49,37 +52,38 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     """Tokenize every whole text of ``docs`` and store the ids under ``path``.
 
     ``vocabulary`` is a tokenizer file that ignores case and drops white space.  Null and empty
-    texts have just the end id.  Repeated ids stay repeated documents, next to each other.
+    texts have just the end id.  Repeated ids stay repeated documents, next to each other; null ids come first.
     """
     def run(batches):
         words = word_tokens(vocabulary)
         doc_ids, sizes, parts, held = [], [], [], 0
+        number = TaskContext.get().partitionId() << 32
 
         def segment():
             data = pack_segment(doc_ids, sizes, np.concatenate(parts))
             return pa.RecordBatch.from_arrays(
-                [pa.array([doc_ids[0]], pa.int64()), pa.array([held], pa.int64()), pa.array([data], pa.large_binary())],
-                ["first_doc", "n_ids", "segment"])
+                [pa.array([number], pa.int64()), pa.array([held], pa.int64()), pa.array([data], pa.large_binary())],
+                ["number", "n_ids", "segment"])
 
         for batch in batches:
-            for at in range(0, len(batch), _TEXTS_AT_ONCE):
-                part = batch.slice(at, _TEXTS_AT_ONCE)
+            for part in text_slices(batch, 1):
                 text_of, found = caseless_words(part.column(1))
                 ids, n_ids = words.look_up(found)
                 n_ids = np.bincount(text_of, n_ids, len(part)).astype(np.int64)
-                doc_ids += part.column(0).to_pylist()
+                doc_ids += part.column(0).fill_null(NO_ID).to_pylist()
                 sizes += (n_ids + 1).tolist()
                 parts.append(np.insert(ids, np.cumsum(n_ids), end_id))
                 held += len(parts[-1])
                 if held >= segment_ids:
                     yield segment()
+                    number += 1
                     doc_ids, sizes, parts, held = [], [], [], 0
         if doc_ids:
             yield segment()
 
     (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(run, "first_doc long, n_ids long, segment binary").write.parquet(path))
+     .mapInArrow(run, "number long, n_ids long, segment binary").write.parquet(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -89,9 +93,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     segments = spark.read.parquet(path)
     # One short row for each segment of millions of ids.
-    before = segments.select("first_doc", "n_ids").withColumn(
-        "start", F.sum("n_ids").over(Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)))
-    placed = segments.join(before.select("first_doc", F.coalesce("start", F.lit(0)).alias("start")), "first_doc")
+    before = segments.select("number", "n_ids").withColumn(
+        "start", F.sum("n_ids").over(Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)))
+    placed = segments.join(before.select("number", F.coalesce("start", F.lit(0)).alias("start")), "number")
 
     def run(batches):
         for batch in batches:
@@ -103,7 +107,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     part = slice(at, at + 1000)
                     texts = [data[4 * (e - n):4 * e] for e, n in zip(ends[part].tolist(), sizes[part].tolist(), strict=True)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(doc_ids[part]), pa.array(start + ends[part] - sizes[part]),
+                        [pa.array(doc_ids[part], mask=doc_ids[part] == NO_ID), pa.array(start + ends[part] - sizes[part]),
                          pa.array(sizes[part].astype(np.int64)), pa.array(texts, pa.binary())],
                         ["doc_id", "start", "n_tokens", "ids"])
 

@@ -2,12 +2,14 @@
 
 For tokenizers that never join characters across white space, a text's ids are those of
 its words in a row.  Words repeat so much that looking them up is many times faster than
-tokenizing the text.  The table of known words is bounded and starts afresh when full.
+tokenizing the text.  The table of known words is bounded and starts afresh when full, and
+texts are taken a megabyte at a time, so that a task's memory doesn't grow with its rows.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -15,7 +17,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
+# Together, known words are no longer than this.
+KNOWN_BYTES = 16 << 20
+SLICE_BYTES = 1 << 20
+
+
+def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose texts in ``column`` are about a megabyte; one text is never cut."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    row = 0
+    while row < len(batch):
+        before = ends[row - 1] if row else 0
+        stop = max(row + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        yield batch.slice(row, stop - row)
+        row = stop
 
 
 class WordTokens(dict):
@@ -35,6 +51,7 @@ class WordTokens(dict):
     def _restart(self) -> None:
         self.clear()
         self.new: list[bytes] = []
+        self.held = 0
         self.ids = np.empty(1 << 16, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
@@ -45,7 +62,7 @@ class WordTokens(dict):
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """The number of every word, adding those not seen before."""
-        if len(self) > KNOWN_WORDS:
+        if len(self) > KNOWN_WORDS or self.held > KNOWN_BYTES:
             self._restart()
         found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         if self.new:
@@ -55,6 +72,7 @@ class WordTokens(dict):
             if self.starts[-1] > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.empty(max(len(self.ids), self.starts[-1]), np.uint32)])
             self.ids[self.starts[len(self.starts) - 1 - len(encoded)]:self.starts[-1]] = [i for e in encoded for i in e]
+            self.held += sum(map(len, self.new))
             self.new = []
         return found
 

@@ -102,3 +102,26 @@ def test_every_learner_adds_to_the_attention_weights(documents):
         text = np.frombuffer(lm_score.text_pieces(docs.where("doc_id = 1"), path).head().ids, "<u2")[1:].astype(np.int64)
         logs, _ = lm_score.score_ids(model, text, np.array([len(text)]))
         assert logs[2:-1].mean() > -0.1
+
+
+def test_longer_unseen_words_lower_the_score(documents):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], lm_score.VOCABULARY)
+    texts = ["red cat", *("red cat " + "xq" * n for n in (2, 10, 200, 1500)), "red cat " + "xq" * 1500 + " red"]
+    training = documents(*["red cat", "cat red red"] * 20)
+    scores = {r.doc_id: r.score for r in lm_score.text_scores(documents(*texts), training, path).collect()}
+    assert all(scores[k + 1] < scores[k] for k in range(5))
+
+
+def test_later_words_do_not_change_earlier_scores():
+    rng = np.random.default_rng(2)
+    begins = np.arange(lm_score.VOCABULARY_SIZE) % 2 > 0
+    model = lm_score.untrained(np.ones(lm_score.VOCABULARY_SIZE), begins, np.arange(lm_score.FREQUENT_IDS),
+                               rng.random((lm_score.FREQUENT_IDS, 8)))
+    ids = rng.integers(0, 9000, 150)
+    whole, _ = lm_score.score_ids(model, ids, np.array([150]))
+    for n in (1, 20, 32, 33, 57, 100):
+        part, _ = lm_score.score_ids(model, ids[:n], np.array([n]))
+        assert np.allclose(part, whole[:n], atol=1e-5)
+    # Texts scored together get what each gets alone.
+    both, _ = lm_score.score_ids(model, np.concatenate([ids[:40], ids]), np.array([40, 190]))
+    assert np.allclose(both, np.concatenate([whole[:40], whole]), atol=1e-5)

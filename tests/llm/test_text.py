@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -58,6 +60,17 @@ def test_chat_examples_end_with_the_reply_and_undo_escapes(spark):
     assert chat.formatted_digests(frame.where("conv_id < 0")).collect() == []
 
 
+def test_token_files_keep_null_and_repeated_ids(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokenfiles.VOCABULARY)
+    rows = [(7, "same id")] * 40 + [(None, "no id"), (None, None), (3, "x")]
+    tokenfiles.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path / "ids"), path, segment_ids=20)
+    found = tokenfiles.read_token_files(spark, str(tmp_path / "ids")).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, None, 3] + [7] * 40
+    assert [r.start for r in found] == np.cumsum([0, *(r.n_tokens for r in found)])[:-1].tolist()
+    tokenfiles.write_token_files(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "none"), path)
+    assert tokenfiles.read_token_files(spark, str(tmp_path / "none")).collect() == []
+
+
 def test_packing_places_every_token_once_without_conflicts(documents, spark):
     texts = [words(k, 1 + 37 * k % 300) for k in range(120)] + ["same text here"] * 9 + [None, words(7, 700)]
     items = packing.token_counts(documents(*texts))
@@ -72,6 +85,8 @@ def test_packing_places_every_token_once_without_conflicts(documents, spark):
         assert sum(r.part_tokens for r in held) <= 256 and len(held) <= 3
         assert max(Counter(of_text[r.doc_id].copies for r in held).values()) == 1
     assert packing.pack(items.where("doc_id < 0")).collect() == []
+    large = spark.createDataFrame([(None, "a", 1, 5), (2**60 + 1, "a", 2, 5)], "doc_id long, source string, copies long, n_tokens long")
+    assert {r.doc_id for r in packing.pack(large).collect()} == {None, 2**60 + 1}
 
 
 def test_packing_counts_the_tokenizers_ids(documents):
@@ -126,6 +141,45 @@ def test_benchmark_passages(spark, documents, block_windows):
     assert not decontaminate.benchmark_overlap(documents("a b"), items.where("false")).head().contaminated
 
 
+def test_benchmark_passages_equal_a_plain_search(spark, documents):
+    pick = random.Random(5)
+    texts = [" ".join(pick.choice("abc") for _ in range(pick.randint(0, 60))) for _ in range(150)]
+    benchmark = [" ".join(pick.choice("abc") for _ in range(n)) for n in (3, 5, 8, 12, 12, 15, 30)]
+    items = spark.createDataFrame([(k, t) for k, t in enumerate(benchmark)], "item_id long, text string")
+    windows = {(k, tuple(t.split()[j:j + 10])) for k, t in enumerate(benchmark) for j in range(max(1, len(t.split()) - 9))}
+    expected = {}
+    for k, text in enumerate(texts):
+        own, hit, found = text.split(), set(), set()
+        for item, run in windows:
+            for j in range(len(own) - len(run) + 1):
+                if tuple(own[j:j + len(run)]) == run:
+                    hit.update(range(j, j + len(run)))
+                    found.add(str(item))
+        expected[k] = (len(own), len(hit), sorted(found), bool(hit))
+    rows = decontaminate.benchmark_overlap(documents(*texts), items).collect()
+    assert {r.id: tuple(r)[1:] for r in rows} == expected
+    no_id = spark.createDataFrame([(None, benchmark[0])], "doc_id long, text string")
+    assert decontaminate.benchmark_overlap(no_id, items).head().contaminated
+
+
+def test_quality_ratio_equals_a_plain_sum(spark, documents):
+    texts = [words(k, 30 + k) for k in range(12)] + ["one", None]
+    docs = documents(*texts)
+    labels = spark.createDataFrame([(k, int(k < 5)) for k in range(10)], "doc_id long, quality int")
+    counted = quality_rules.rule_counts(docs)
+    buckets = {r.doc_id: r.words for r in counted.collect()}
+    pairs = {(a, b) for own in buckets.values() for a, b in zip(own, own[1:])}
+    hashed = spark.createDataFrame(list(pairs), "a smallint, b smallint").withColumn("h", F.pmod(F.xxhash64("a", "b"), F.lit(quality_rules.BUCKETS)))
+    of_pair = {(r.a, r.b): quality_rules.BUCKETS + r.h for r in hashed.collect()}
+    features = {k: [*own, *(of_pair[p] for p in zip(own, own[1:]))] for k, own in buckets.items()}
+    raw, good = Counter(f for own in features.values() for f in own), Counter(f for k in range(5) for f in features[k])
+    size = 2 * quality_rules.BUCKETS
+    for r in quality_rules.quality_rules(docs, labels).collect():
+        own = [math.log((good[f] + 1) / (good.total() + size)) - math.log((raw[f] + 1) / (raw.total() + size)) for f in features[r.doc_id]]
+        assert r.ratio == pytest.approx(sum(own) / max(len(own), 1), abs=1e-4)
+        assert r.kept == (not r.base_failed and r.ratio >= quality_rules.LEAST_RATIO)
+
+
 def test_quality_rules_counts(spark, documents):
     repeated = "one two three four five six one two three four five seven eight"
     texts = [*ODD, repeated, "a # b\n\na # b\nc &\n \n"]
@@ -145,6 +199,6 @@ def test_quality_rules_counts(spark, documents):
 def test_every_document_labelled_as_good_is_trusted(spark):
     labels = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
     docs = labels.select("doc_id", F.lit("good").alias("text"))
-    ratios = quality_rules.log_ratios(docs, quality_rules.trusted_documents(labels))
+    ratios = quality_rules.log_ratios(quality_rules.rule_counts(docs), quality_rules.trusted_documents(labels))
     assert max(map(abs, ratios)) < 1e-9
     assert quality_rules.trusted_documents(labels).count() == 60_000
