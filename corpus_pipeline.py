@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the stages in order.  Each takes (spark, docs, sf_dir) and returns the
 documents it keeps, unchanged; the last returns where each document goes in the
-training windows.  ``run`` stores every stage's result and reads it back for the next.
+training windows.  Rows with a null id go through like others, and a row delivered twice
+stays once after the near duplicates.  ``run`` stores every stage's result and reads it back for the next.
 """
 
 from __future__ import annotations
@@ -10,40 +11,48 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.llm.decontaminate import benchmark_overlap
 from kerbside.llm.neardup import near_duplicates
 from kerbside.llm.packing import packed_documents
-from kerbside.llm.quality_model import learn_quality, quality_scores
+from kerbside.llm.quality_model import good_rows, learn_quality
 from kerbside.llm.quality_rules import quality_rules
 from kerbside.session import checkpoint_dir
 
-
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``, with all columns."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+ROW = "_row"
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, learnt from the labels, rates one half or more."""
-    model = learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _only(docs, quality_scores(docs, model).where("score >= 0.5"))
+    return good_rows(docs, learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def within_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that keep to the quality rules."""
-    return _only(docs, quality_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("kept"))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return quality_rules(docs, labels, with_rows=True).where("kept").select("row.*")
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number for each row, since ids may be null or repeat."""
+    path = f"{checkpoint_dir(docs.sparkSession)}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles."""
-    return _only(docs, near_duplicates(docs).where("kept").withColumnRenamed("id", "doc_id"))
+    rows = _numbered(docs)
+    kept = near_duplicates(rows, id_col=ROW).where("kept").select(F.col("id").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no ten words of a benchmark item."""
-    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _only(docs, benchmark_overlap(docs, items).where("not contaminated").withColumnRenamed("id", "doc_id"))
+    rows = _numbered(docs)
+    found = benchmark_overlap(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=ROW)
+    return rows.join(found.where("contaminated").select(F.col("id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
