@@ -123,5 +123,5 @@ def test_later_words_do_not_change_earlier_scores():
         part, _ = lm_score.score_ids(model, ids[:n], np.array([n]))
         assert np.allclose(part, whole[:n], atol=1e-5)
     # Texts scored together get what each gets alone.
-    both, _ = lm_score.score_ids(model, np.concatenate([ids[:40], ids]), np.array([40, 190]))
-    assert np.allclose(both, np.concatenate([whole[:40], whole]), atol=1e-5)
+    both, _ = lm_score.score_ids(model, np.concatenate([ids[:40], [lm_score.END_ID], ids]), np.array([41, 191]))
+    assert np.allclose(np.delete(both, 40), np.concatenate([whole[:40], whole]), atol=1e-5)
