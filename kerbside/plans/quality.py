@@ -19,6 +19,7 @@ from kerbside.functions.numbers import DIGITS_ONLY, is_decimal_numeral, lenient_
 from kerbside.operators.relational import UNIT_KEY, column_fill_counts
 from kerbside.plans.sqlparts import sql_level
 from kerbside.session import computed_once, output_root
+from kerbside.sources.configured import configured_extract
 from kerbside.sources.extract import EXTRACT_TABLES, REPORTS_TABLE, Extract
 from kerbside.sources.results import publish
 
@@ -243,6 +244,26 @@ def extract_column_fill_counts(extract: Extract) -> DataFrame:
     return result
 
 
+def text_counts(df: DataFrame, table_name: str, file_name: str) -> DataFrame:
+    """Rows, filled values and characters of every column of a text table, in one pass over it."""
+    def of_column(c: str) -> F.Column:
+        return F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(f"`{c}`") != "").alias("filled_count"),
+                        F.coalesce(F.sum(F.char_length(f"`{c}`")), F.lit(0)).cast("long").alias("char_count"))
+
+    counts = df.agg(F.count("*").alias("row_count"), F.array(*(of_column(c) for c in df.columns)).alias("c"))
+    return counts.select(F.lit(table_name).alias("table_name"), F.lit(file_name).alias("file_name"), "row_count", F.inline("c")).select(
+        "table_name", "column_name", "file_name", "row_count", "filled_count", "char_count")
+
+
+def configured_text_counts(spark: SparkSession, settings: str) -> DataFrame:
+    """``text_counts`` of the six tables that a configuration file describes, to compare with the sender's figures."""
+    extract, result = configured_extract(spark, settings), None
+    for name in EXTRACT_TABLES:
+        one = text_counts(extract.table(name), name, extract.files[name])
+        result = one if result is None else result.unionByName(one)
+    return result
+
+
 COLUMN_FILL_COUNTS_SQL = " UNION ALL ".join(
     f"""SELECT '{t}' AS table_name, column_name, non_null_count,
           (SELECT count(*) FROM {t}) AS row_count

@@ -25,6 +25,8 @@ EXTRACT_TABLES = (
 )
 
 REPORTS_TABLE = "crash_reports"
+# Tables of other registers, which lie beside the extract.
+REGISTER_TABLES = ("crash_conditions", "driver_keys")
 
 # Columns each extract table must carry for the analyses to run.
 REQUIRED_COLUMNS = {
@@ -180,3 +182,13 @@ class Extract:
     @cached_property
     def reports(self) -> DataFrame:
         return read_reports(self.spark, self.data_dir)
+
+    @cached_property
+    def crash_conditions(self) -> DataFrame:
+        """Weather, light, road surface and speed limit of crashes, all text."""
+        return self.spark.read.parquet(table_path(self.data_dir, "crash_conditions"))
+
+    @cached_property
+    def driver_keys(self) -> DataFrame:
+        """Which driver, by a number that is the same in all their crashes, sat in which unit."""
+        return self.spark.read.parquet(table_path(self.data_dir, "driver_keys"))

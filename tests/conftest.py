@@ -14,9 +14,9 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from kerbside.sources.extract import EXTRACT_TABLES, REPORTS_TABLE
+from kerbside.sources.extract import EXTRACT_TABLES, REGISTER_TABLES, REPORTS_TABLE
 
-ALL_TABLES = (*EXTRACT_TABLES, REPORTS_TABLE)
+ALL_TABLES = (*EXTRACT_TABLES, REPORTS_TABLE, *REGISTER_TABLES)
 
 
 def data_root() -> str:
