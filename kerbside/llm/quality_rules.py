@@ -103,18 +103,8 @@ def rule_counts(docs: DataFrame) -> DataFrame:
             .withColumnRenamed("buckets", "words"))
 
 
-def quality_rules(docs: DataFrame, labels: DataFrame, least_ratio: float = LEAST_RATIO, with_rows: bool = False) -> DataFrame:
-    """One row for each row of ``docs``: the counts, ``ratio``, ``base_failed`` and ``kept``.
-
-    With ``with_rows``, the column ``row`` holds the whole row, so that it needn't be looked up again.
-
-    Null, empty and blank texts have no words, a ratio of 0, and fail the plain rules.
-    """
-    spark = docs.sparkSession
-    path = f"{checkpoint_dir(spark)}/quality-rules-{uuid.uuid4().hex}"
-    (rule_counts(docs) if with_rows else rule_counts(docs).drop("row")).write.parquet(path)
-    counted = spark.read.parquet(path)
-    ratios = log_ratios(counted, trusted_documents(labels))
+def _judged(counted: DataFrame, ratios: list[float], least_ratio: float) -> DataFrame:
+    """``counted`` with ``base_failed``, ``ratio`` and ``kept`` in place of the words."""
     table = F.expr("cast(split('" + ",".join(f"{r:.5f}" for r in ratios) + "', ',') as array<double>)")
     summed = F.aggregate(F.expr(_FEATURES), F.lit(0.0), lambda total, f: total + F.get(table, f))
     failed = (F.col("n_words") < LEAST_WORDS) | (
@@ -124,6 +114,32 @@ def quality_rules(docs: DataFrame, labels: DataFrame, least_ratio: float = LEAST
             .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio)).drop("words"))
 
 
+def _stored(counted: DataFrame) -> DataFrame:
+    path = f"{checkpoint_dir(counted.sparkSession)}/quality-rules-{uuid.uuid4().hex}"
+    counted.write.parquet(path)
+    return counted.sparkSession.read.parquet(path)
+
+
+def quality_rules(docs: DataFrame, labels: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
+    """One row for each row of ``docs``: the counts, ``ratio``, ``base_failed`` and ``kept``.
+
+    Null, empty and blank texts have no words, a ratio of 0, and fail the plain rules.
+    """
+    counted = _stored(rule_counts(docs).drop("row"))
+    return _judged(counted, log_ratios(counted, trusted_documents(labels)), least_ratio)
+
+
+def rows_within_rules(docs: DataFrame, labels: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
+    """The rows of ``docs`` that ``quality_rules`` keeps, unchanged.
+
+    Texts are judged while they are read, so that none is stored or joined.
+    """
+    ratios = log_ratios(_stored(rule_counts(docs).select("doc_id", "words")), trusted_documents(labels))
+    judged = _judged(rule_counts(docs), ratios, least_ratio)
+    # A filter doesn't move below a column like this one, where it would repeat the counting.
+    return judged.withColumn("place", F.monotonically_increasing_id()).where("kept and place >= 0").select("row.*")
+
+
 def quality_rules_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality_rules(spark.read.parquet(f"{sf_dir}/documents.parquet"),
