@@ -10,15 +10,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.decontaminate import benchmark_overlap
 from kerbside.llm.neardup import near_duplicates
 from kerbside.llm.packing import packed_documents
 from kerbside.llm.quality_model import good_rows, learn_quality
-from kerbside.llm.quality_rules import quality_rules
-from kerbside.session import checkpoint_dir
+from kerbside.llm.quality_rules import rows_within_rules
+from kerbside.session import checkpoint_dir, computed_once
 
 ROW = "_row"
 
@@ -30,15 +30,20 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def within_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that keep to the quality rules."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return quality_rules(docs, labels, with_rows=True).where("kept").select("row.*")
+    return rows_within_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a number for each row, since ids may be null or repeat."""
-    path = f"{checkpoint_dir(docs.sparkSession)}/numbered-{uuid.uuid4().hex}"
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    """``docs``, as read from files, with a number for each row, since ids may be null or repeat.
+
+    It is made of the file's number and the row's place there, so it is the same whenever the files are read.
+    """
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    # One short row for each file.
+    files = computed_once(placed.select("_file").distinct().withColumn(
+        "_number", F.row_number().over(Window.orderBy("_file")).cast("long")))
+    number = F.shiftleft("_number", 40) + F.col("_index")
+    return placed.join(F.broadcast(files), "_file").select(*docs.columns, number.alias(ROW))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
