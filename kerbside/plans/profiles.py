@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.labels import age_band, normalized_charge, normalized_vin, test_result
-from kerbside.functions.numbers import is_death, lenient_int
+from kerbside.functions.numbers import is_death, lenient_int, trimmed
 from kerbside.operators.relational import PERSON_KEY, UNIT_KEY, top_per_group
 from kerbside.plans.sqlparts import sql_age_band, sql_death, sql_int
 from kerbside.sources.extract import Extract
@@ -231,7 +231,7 @@ FROM unit_charges WHERE CHARGE IS NOT NULL GROUP BY 1
 def charge_citation_rate(charges: DataFrame) -> DataFrame:
     """Per normalised charge text: charge rows, rows with a citation number,
     and the cited share -- how often a charge is followed up by a citation."""
-    cited = F.col("CITATION_NBR").isNotNull() & (F.trim("CITATION_NBR") != "")
+    cited = F.col("CITATION_NBR").isNotNull() & (trimmed("CITATION_NBR") != "")
     return (charges.where(F.col("CHARGE").isNotNull())
             .select(normalized_charge("CHARGE").alias("charge"), cited.alias("_cited"))
             .groupBy("charge")
@@ -241,8 +241,8 @@ def charge_citation_rate(charges: DataFrame) -> DataFrame:
 
 CHARGE_CITATION_RATE_SQL = r"""
 SELECT upper(regexp_replace(trim(CHARGE), '\s+', ' ', 'g')) AS charge, count(*) AS charge_rows,
-       count(*) FILTER (WHERE CITATION_NBR IS NOT NULL AND trim(CITATION_NBR) <> '') AS cited_rows,
-       CAST(count(*) FILTER (WHERE CITATION_NBR IS NOT NULL AND trim(CITATION_NBR) <> '') AS DOUBLE)
+       count(*) FILTER (WHERE CITATION_NBR IS NOT NULL AND trim(CITATION_NBR, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> '') AS cited_rows,
+       CAST(count(*) FILTER (WHERE CITATION_NBR IS NOT NULL AND trim(CITATION_NBR, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> '') AS DOUBLE)
          / count(*) AS cited_share
 FROM unit_charges WHERE CHARGE IS NOT NULL GROUP BY 1
 """

@@ -292,7 +292,7 @@ def lenient_number_audit(table: DataFrame, table_name: str, columns) -> DataFram
     ])).alias("_c")).select("_c.*").where(F.col("raw_value").isNotNull())
     raw = F.col("raw_value")
     clean = F.when(F.col("column_name").isin(*DECIMAL_COLUMNS),
-                   raw.rlike(r"^[0-9]+(\.[0-9]+)?$")).otherwise(raw.rlike(DIGITS_ONLY))
+                   raw.rlike(r"^[0-9]+(\.[0-9]+)?\z")).otherwise(raw.rlike(DIGITS_ONLY))
     value_class = (F.when(clean, "clean").when(is_decimal_numeral(raw), "lenient")
                    .otherwise("invalid"))
     return (cells.withColumn("value_class", value_class).where(F.col("value_class") != "clean")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.calendar import iso_weekday, utc_date, utc_hour, utc_month, utc_year
-from kerbside.functions.numbers import lenient_int
+from kerbside.functions.numbers import lenient_int, trimmed
 from kerbside.operators.relational import UNIT_KEY, rank_top_n
 from kerbside.operators.reports import current_reports, distinct_deliveries
 from kerbside.operators.skew import DEFAULT_HOT_ROWS, split_hot_join
@@ -365,7 +365,7 @@ NO_PROPERTY_TEXTS = ("NONE", "NONE1", "UNKNOWN")
 def property_damage_by_county(damages: DataFrame, reports: DataFrame) -> DataFrame:
     """Crashes with a damaged-property entry, and the entries, per county of
     the current report."""
-    text = F.upper(F.trim(F.col("DAMAGED_PROPERTY")))
+    text = F.upper(trimmed("DAMAGED_PROPERTY"))
     naming = damages.where(F.col("DAMAGED_PROPERTY").isNotNull() & ~text.isin(*NO_PROPERTY_TEXTS))
     per_crash = naming.groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("_n"))
     county = current_reports(reports, ["RPT_CNTY_ID"]).select("CRASH_ID", "RPT_CNTY_ID")
@@ -375,7 +375,7 @@ def property_damage_by_county(damages: DataFrame, reports: DataFrame) -> DataFra
 
 PROPERTY_DAMAGE_BY_COUNTY_SQL = f"""
 WITH d AS (SELECT CRASH_ID, count(*) AS n FROM crash_damages
-           WHERE DAMAGED_PROPERTY IS NOT NULL AND upper(trim(DAMAGED_PROPERTY)) NOT IN ('NONE', 'NONE1', 'UNKNOWN')
+           WHERE DAMAGED_PROPERTY IS NOT NULL AND upper(trim(DAMAGED_PROPERTY, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) NOT IN ('NONE', 'NONE1', 'UNKNOWN')
            GROUP BY CRASH_ID)
 SELECT c.RPT_CNTY_ID, count(*) AS crashes, CAST(sum(d.n) AS BIGINT) AS entries
 FROM d JOIN {CURRENT} c USING (CRASH_ID) GROUP BY c.RPT_CNTY_ID
@@ -395,7 +395,7 @@ def vehicle_age_severity(units: DataFrame, reports: DataFrame) -> DataFrame:
     Units are first reduced to (crash, model year, fatal) counts, so the
     join with the crash-level report moves a few rows per crash.
     """
-    year = F.when(F.col("VEH_MOD_YEAR").rlike(r"^[0-9]{4}$"), F.col("VEH_MOD_YEAR").try_cast("int"))
+    year = F.when(F.col("VEH_MOD_YEAR").rlike(r"^[0-9]{4}\z"), F.col("VEH_MOD_YEAR").try_cast("int"))
     per_unit = units.groupBy(*UNIT_KEY).agg(
         F.min(year).alias("model_year"),
         F.max(F.coalesce(lenient_int("DEATH_CNT") >= 1, F.lit(False))).alias("fatal"))

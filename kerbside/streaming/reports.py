@@ -2,16 +2,14 @@
 
 Deliveries land as files in a folder; each job reads that folder as a file
 stream.  Progress (which files were read), operator state and the output
-files are all tied to a checkpoint folder, and outputs are written with
+files are all tied to a checkpoint folder.  Outputs are written with
 Spark's file sink, whose commit log makes every micro-batch land exactly
-once.  Restarting a job with the same checkpoint therefore resumes where it
+once, or to a log in which repeated rows change nothing.  Restarting a job with the same checkpoint therefore resumes where it
 stopped: nothing is lost and nothing is written twice.
 
-Stateful jobs keep one small state per key (a crash or a delivery) and emit
-*changes* -- for example "-1 crash on the old date, +1 on the new one" when
-a correction moves a crash -- so that the current figures are a plain sum
-over the change log, which handles late and corrected reports without ever
-dropping a delivery for lateness.
+Stateful jobs keep one small state per key (a crash or a delivery) and log what
+changes, so that the current figures follow from the log, which handles late and corrected
+reports without ever dropping a delivery for lateness.
 
 The state of the deduplicating and per-crash operators grows with the
 number of distinct deliveries and crashes, so it is kept in RocksDB, on disk,
@@ -21,13 +19,13 @@ unless the session names another state store.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kerbside.functions.calendar import utc_date, utc_hour_start
@@ -59,19 +57,23 @@ def report_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
     return reader.load(landing)
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, once: bool) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
+def _triggered(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, once: bool,
+               start: Callable[[DataStreamWriter], StreamingQuery]) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    conf = df.sparkSession.conf
-    if conf.get(STATE_STORE_KEY, None) is not None:
-        return writer.start(path)
+    if spark.conf.get(STATE_STORE_KEY, None) is not None:
+        return start(writer)
     # A query copies the session's settings when it starts.
-    conf.set(STATE_STORE_KEY, ROCKSDB)
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB)
     try:
-        return writer.start(path)
+        return start(writer)
     finally:
-        conf.unset(STATE_STORE_KEY)
+        spark.conf.unset(STATE_STORE_KEY)
+
+
+def _start(df: DataFrame, path: str, checkpoint: str, once: bool) -> StreamingQuery:
+    return _triggered(df.writeStream.format("parquet").outputMode("append"), df.sparkSession,
+                      checkpoint, once, lambda writer: writer.start(path))
 
 
 def _run(query: StreamingQuery) -> None:
@@ -103,63 +105,50 @@ def ingest_reports(spark: SparkSession, landing: str, table: str, checkpoint: st
 
 # --- stream_daily_crash_counts -------------------------------------------------------
 
-DAILY_DELTA_SCHEMA = "crash_day int, crashes int, fatal_crashes int"
-CURRENT_STATE_SCHEMA = ("version int, received long, seq long, status string, "
-                        "crash_day int, fatal boolean")
+CURRENT_LOG_SCHEMA = ("CRASH_ID string, version int, received timestamp, seq bigint, status string, "
+                      "crash_date date, fatal boolean")
 
 
-def _current_report_changes(key: tuple, batches: Iterator[pd.DataFrame],
-                            state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a crash's winning delivery; emit -1/+1 changes when it moves."""
-    old = state.get if state.exists else None
-    order = ["version", "received", "seq"]
-    top = pd.concat([rows.sort_values(order).tail(1) for rows in batches]).sort_values(order).iloc[-1]
-    candidate = (int(top["version"]), int(top["received"]), int(top["seq"]), str(top["status"]),
-                 int(top["crash_day"]), bool(top["fatal"]))
-    if old is not None and tuple(old[:3]) >= candidate[:3]:
-        return
-    changes = []
-    if old is not None and old[3] != "VOID":
-        changes.append((int(old[4]), -1, -int(bool(old[5]))))
-    if candidate[3] != "VOID":
-        changes.append((candidate[4], 1, int(candidate[5])))
-    state.update(candidate)
-    if changes:
-        yield pd.DataFrame(changes, columns=["crash_day", "crashes", "fatal_crashes"])
+def _current(deliveries: DataFrame) -> DataFrame:
+    """The winning delivery of each crash, by version, time of receipt and number."""
+    columns = [c.strip().split()[0] for c in CURRENT_LOG_SCHEMA.split(",")][1:]
+    winner = F.max_by(F.struct(*columns), F.struct("version", "received", "seq"))
+    return deliveries.groupBy("CRASH_ID").agg(winner.alias("w")).select("CRASH_ID", *[f"w.{c}" for c in columns])
 
 
-def start_daily_counts(stream: DataFrame, changes: str, checkpoint: str,
+def start_daily_counts(stream: DataFrame, log: str, checkpoint: str,
                        once: bool = True) -> StreamingQuery:
-    """Track each crash's current report and log per-date count changes."""
-    keyed = stream.select(
-        "CRASH_ID",
-        F.col("REPORT_VERSION").alias("version"),
-        F.unix_micros("RECEIVED_TS").alias("received"),
-        F.col("REPORT_SEQ").alias("seq"),
-        F.col("RPT_STATUS").alias("status"),
-        F.unix_date(utc_date("CRASH_TS")).alias("crash_day"),
-        F.coalesce(F.col("TOT_DEATH_CNT") > 0, F.lit(False)).alias("fatal"))
-    deltas = keyed.groupBy("CRASH_ID").applyInPandasWithState(
-        _current_report_changes, DAILY_DELTA_SCHEMA, CURRENT_STATE_SCHEMA,
-        "append", GroupStateTimeout.NoTimeout)
-    return _start(deltas, changes, checkpoint, once)
-
-
-def daily_counts_from_changes(changes: DataFrame) -> DataFrame:
-    """Current daily crash and fatal-crash counts from the change log."""
-    totals = changes.groupBy("crash_day").agg(
-        F.sum("crashes").cast("bigint").alias("crashes"),
-        F.sum("fatal_crashes").cast("bigint").alias("fatal_crashes"))
-    return totals.where(F.col("crashes") > 0).select(
-        F.date_from_unix_date("crash_day").alias("crash_date"), "crashes", "fatal_crashes")
-
-
-def daily_crash_counts(spark: SparkSession, landing: str, changes: str, checkpoint: str,
+    """Track each crash's current report, and log it whenever a delivery for the crash arrives.
+
+    Deliveries of a batch are reduced to one row per crash before they meet the
+    state.  A batch repeated after a failure logs its rows again, which changes nothing, since
+    readers take each crash's highest version.
+    """
+    current = _current(stream.select(
+        "CRASH_ID", F.col("REPORT_VERSION").alias("version"), F.col("RECEIVED_TS").alias("received"),
+        F.col("REPORT_SEQ").alias("seq"), F.col("RPT_STATUS").alias("status"), utc_date("CRASH_TS").alias("crash_date"),
+        F.coalesce(F.col("TOT_DEATH_CNT") > 0, F.lit(False)).alias("fatal")))
+
+    def append(batch: DataFrame, _: int) -> None:
+        batch.write.mode("append").parquet(log)
+
+    return _triggered(current.writeStream.foreachBatch(append).outputMode("update"), current.sparkSession,
+                      checkpoint, once, lambda writer: writer.start())
+
+
+def daily_counts_from_log(log: DataFrame) -> DataFrame:
+    """Current daily crash and fatal-crash counts from the log of current reports."""
+    standing = _current(log).where((F.col("status") != "VOID") | F.col("status").isNull())
+    return standing.where(F.col("crash_date").isNotNull()).groupBy("crash_date").agg(
+        F.count(F.lit(1)).alias("crashes"), F.count_if("fatal").alias("fatal_crashes"))
+
+
+def daily_crash_counts(spark: SparkSession, landing: str, log: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every delivery now in ``landing``; return current daily counts."""
     stream = report_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    _run(start_daily_counts(stream, changes, checkpoint))
-    return daily_counts_from_changes(spark.read.schema(DAILY_DELTA_SCHEMA).parquet(changes))
+    _run(start_daily_counts(stream, log, checkpoint))
+    return daily_counts_from_log(spark.read.schema(CURRENT_LOG_SCHEMA).parquet(log))
 
 
 # --- stream_fatal_crash_alerts ----------------------------------------------------------

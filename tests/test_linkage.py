@@ -1,12 +1,12 @@
-"""Crash components against a brute-force union-find, and location clusters."""
+"""Crash components against a brute-force union-find, and crash hotspots."""
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from kerbside.operators.components import min_label_components
 from kerbside.plans import linkage
@@ -82,19 +82,33 @@ def test_vin_components_match_union_find(spark, request, which):
     assert got == _union_find_components(pairs)
 
 
-def test_location_clusters_cover_located_crashes(spark, sf001):
-    reports = Extract(spark, sf001).reports
-    clusters = linkage.crash_location_clusters(reports, k=8)
-    rows = clusters.collect()
-    assert len(rows) == 8
-    from kerbside.operators.reports import current_reports
-    located = current_reports(reports).where(
-        F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()
-        & ~((F.col("LATITUDE") == 0.0) & (F.col("LONGITUDE") == 0.0))).count()
-    assert sum(r["crashes"] for r in rows) == located
-    assert [r["crashes"] for r in rows] == sorted((r["crashes"] for r in rows), reverse=True)
-    lats = [r["center_lat"] for r in rows]
-    assert all(-90 <= x <= 90 for x in lats)
-    again = linkage.crash_location_clusters(reports, k=8).collect()
-    assert [(r["crashes"], round(r["center_lat"], 6)) for r in again] == \
-        [(r["crashes"], round(r["center_lat"], 6)) for r in rows]
+def _reports(spark, places):
+    """Made-up reports: one crash for each (lat, lon, deaths)."""
+    rows = [(f"c{i}", i, 1, datetime(2020, 1, 1), "SUBMITTED", lat and float(lat), lon and float(lon), int(deaths))
+            for i, (lat, lon, deaths) in enumerate(places)]
+    return spark.createDataFrame(rows, "CRASH_ID string, REPORT_SEQ long, REPORT_VERSION int, RECEIVED_TS timestamp,"
+                                 " RPT_STATUS string, LATITUDE double, LONGITUDE double, TOT_DEATH_CNT int")
+
+
+def test_location_clusters_find_spots_and_whole_corridors(spark):
+    scattered = [(-40 + i, -100 + 2.0 * j, 0) for i in range(20) for j in range(20)]
+    town = [(10.0 + k % 5 * 0.01, 20.0, k % 4 == 0) for k in range(40)]
+    # A road of about 110 km along the 180th meridian's crossing.
+    road = [(30.0, (179.5 + k * 0.01 + 180) % 360 - 180, 0) for k in range(115)]
+    missing = [(None, None, 1), (0.0, 0.0, 1), (95.0, 10.0, 1)] * 50
+    rows = linkage.crash_location_clusters(_reports(spark, scattered + town + road + missing)).collect()
+    assert [(r.crashes, r.fatal_crashes) for r in rows] == [(115, 0), (40, 10)]
+    assert abs(abs(rows[0].center_lon) - 180) < 0.2 and 40 < rows[0].reach_km < 65 and rows[0].cells >= 8
+    assert abs(rows[1].center_lat - 10.02) < 0.001 and rows[1].reach_km < 15 and rows[1].fatal_share == 0.25
+
+
+def test_even_scatter_and_empty_tables_have_no_clusters(spark):
+    even = [(-40 + i, -100 + 2.0 * j, 0) for i in range(20) for j in range(20)]
+    assert linkage.crash_location_clusters(_reports(spark, even)).collect() == []
+    assert linkage.crash_location_clusters(_reports(spark, even).where("false")).collect() == []
+
+
+def test_location_clusters_of_the_register(spark, sf001):
+    rows = linkage.crash_location_clusters(Extract(spark, sf001).reports).collect()
+    print("hotspots", len(rows), rows[:3])
+    assert all(r.crashes >= r.fatal_crashes and r.cells >= 1 for r in rows)
