@@ -111,20 +111,31 @@ def test_best_fit_takes_the_tightest_compatible_window():
     assert packing.best_fit([7, 6, 3, 2], ["a", "b", "a", None], [1, 2, 3, 4], 10, 1) == [0, 1, 1, 0]
 
 
-def test_shards_fit_their_limit_and_share_no_prefix(spark, documents):
-    docs = documents(*[words(k, 50) for k in range(200)], None, words(3, 3000))
-    repeated = spark.createDataFrame([(5, "y" * 900)] * 60, "doc_id long, text string")
-    both = docs.select("doc_id", "text").union(repeated)
-    rows = sharding.assign_shards(both, shard_bytes=5000).collect()
-    assert len(rows) == both.count()
-    sizes = Counter()
+def test_shards_fit_their_limit_and_split_no_more_than_needed(spark, documents, tmp_path):
+    docs = documents(*[words(k, 50) for k in range(200)], *[None] * 150, words(3, 3000))
+    repeated = spark.createDataFrame([(5, "y" * 900)] * 60 + [(None, "no id")] * 80, "doc_id long, text string")
+    # A column of the input that clashes with the one of the shards, and other names used inside.
+    both = docs.select("doc_id", "text").union(repeated).selectExpr("*", "'x' as shard_prefix", "1 as bytes", "2 as id")
+    both.coalesce(3).write.parquet(str(tmp_path / "docs"))
+    both = spark.read.parquet(str(tmp_path / "docs"))
+    sharding.write_shards(both, str(tmp_path / "shards"), shard_bytes=5000)
+    stored = sharding.read_shards(spark, str(tmp_path / "shards"), both.schema)
+    plain = ["doc_id", "text", "bytes", "id"]
+    assert Counter(map(tuple, stored.select(plain).collect())) == Counter(map(tuple, both.select(plain).collect()))
+    rows = sharding.place_in_shards(both, shard_bytes=5000).select("bytes", "shard").collect()
+    assert Counter(r.shard for r in rows) == Counter(r[0] for r in stored.select("shard_prefix").collect())
+    sizes, held = Counter(), Counter()
     for r in rows:
-        sizes[r.shard] += r.bytes
-        assert r.depth == len(r.shard)
-    alone = {r.shard for r in rows if r.bytes > 5000}
-    assert all(n <= 5000 or s in alone for s, n in sizes.items())
-    assert not any(a != b and b.startswith(a) for a in sizes for b in sizes)
-    assert sharding.assign_shards(both.where("doc_id < 0")).collect() == []
+        held[r.shard] += 1
+        for k in range(len(r.shard) + 1):
+            sizes[r.shard[:k]] += r.bytes
+    assert all(sizes[s] <= 5000 or n == 1 for s, n in held.items())
+    # Every shard exists only because the one it was split from was over the limit.
+    assert all(not s or sizes[s[:-1]] > 5000 for s in held)
+    assert not any(a != b and b.startswith(a) for a in held for b in held)
+    whole = sharding.place_in_shards(both).select("shard").distinct().collect()
+    assert [r.shard for r in whole] == [""]
+    assert sharding.place_in_shards(both.where("doc_id < 0")).collect() == []
 
 
 @pytest.mark.parametrize("block_windows", [200_000, 3])
