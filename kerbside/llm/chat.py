@@ -4,8 +4,8 @@ Prefix-target expansion: an assistant turn becomes an example whose context is e
 turn before it and whose only trainable part is the reply's own text.  All examples of a
 conversation are prefixes of one formatted transcript, so they are stored as that
 transcript, in pieces, plus where each example's reply starts and ends.  The stored
-size follows the conversations, not the square of their turns; ``examples_of``
-gives each example's text.
+size follows the conversations, not the square of their turns; ``prefix_examples``
+turns them into examples, a row each, where they are read.
 
 A turn is written as ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a
 line break.  Control strings inside roles and texts can't be mistaken for marks:
@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -26,8 +26,18 @@ from pyspark.sql import functions as F
 from kerbside.session import checkpoint_dir
 
 START, END = "<|im_start|>", "<|im_end|>"
-_TURN = re.compile(re.escape(START) + r"(.*?)\n(.*)" + re.escape(END) + r"\n", re.DOTALL)
+_TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END) + r"\n", re.DOTALL)
 _ESCAPED = re.compile(r"<\\(\\*)\|")
+# Examples leave a task in batches of about this many characters.
+_BATCH_CHARS = 4 << 20
+_EXAMPLE = pa.schema([("conv_id", pa.int64()), ("example", pa.int64()), ("text", pa.string()),
+                      ("reply_start", pa.int64()), ("reply_end", pa.int64())])
+_DIGEST = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
+                     ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()), ("n_examples", pa.int64())])
+
+
+def _spark_schema(schema: pa.Schema) -> str:
+    return ", ".join(f"{f.name} {'string' if f.type == pa.string() else 'long'}" for f in schema)
 
 
 def _escaped(text: Column) -> Column:
@@ -39,12 +49,14 @@ def _written_role(role: Column) -> Column:
     return _escaped(F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")))
 
 
-def read_turn(piece: str) -> tuple[str, str, int]:
-    """Role and text of a formatted turn, and the characters before its text."""
-    role, text = _TURN.fullmatch(piece).groups()
-    before = len(START) + len(role) + 1
-    role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], _ESCAPED.sub(r"<\1|", role))
-    return role, _ESCAPED.sub(r"<\1|", text), before
+def _unescaped(text: str) -> str:
+    return _ESCAPED.sub(r"<\1|", text)
+
+
+def read_turns(transcript: str) -> Iterator[tuple[str, str]]:
+    """Role and text of every turn of a formatted transcript."""
+    for role, text in _TURN.findall(transcript):
+        yield re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], _unescaped(role)), _unescaped(text)
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -70,61 +82,88 @@ def format_conversations(turns: DataFrame) -> DataFrame:
                     (reply + F.char_length("shown")).alias("reply_end")))
 
 
-def examples_of(pieces: Iterable[tuple[str, int | None, int | None]]) -> Iterator[tuple[str, int, int]]:
-    """(text, reply start, reply end) of every example of one conversation.
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Examples from pieces (conv_id, piece, start, reply_start, reply_end) in order; see ``prefix_examples``."""
+    rows, size = [], 0
+    conv, text, number, open_turns = None, "", 0, False
+
+    def table() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _EXAMPLE, strict=True)], schema=_EXAMPLE)
+
+    for batch in batches:
+        for c, piece, start, reply_start, reply_end in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+            if start == 0:
+                if open_turns:
+                    rows.append((conv, None, text, None, None))
+                    size += len(text)
+                conv, text, number = c, "", 0
+            text += piece
+            open_turns = reply_start is None
+            if not open_turns:
+                number += 1
+                rows.append((conv, number, text, reply_start, reply_end))
+                size += len(text)
+            if size > _BATCH_CHARS:
+                yield table()
+                rows, size = [], 0
+    if open_turns:
+        rows.append((conv, None, text, None, None))
+    if rows:
+        yield table()
+
+
+def _in_order(formatted: DataFrame) -> DataFrame:
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    return ordered.select("conv_id", "piece", "start", "reply_start", "reply_end")
+
 
-    ``pieces``: (piece, reply_start, reply_end) in order of position.
+def prefix_examples(formatted: DataFrame) -> DataFrame:
+    """(conv_id, example, text, reply_start, reply_end): one row for each assistant turn.
+
+    ``text`` is the transcript up to the end of that turn, and only the characters from ``reply_start`` up
+    to ``reply_end`` are trainable.  A conversation that ends with other turns has one more row with its whole
+    transcript, without number or reply, so that nothing is lost.  ``formatted`` comes from
+    ``format_conversations``.  A task holds one transcript and a few megabytes of examples at a time.
     """
-    text = ""
-    for piece, start, end in pieces:
-        text += piece
-        if start is not None:
-            yield text[:end], start, end
+    return _in_order(formatted).mapInArrow(_examples, _spark_schema(_EXAMPLE))
+
+
+def _digests(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    conv, last, loss = None, None, None
+    done = []
+
+    def close() -> None:
+        n, turns = 0, hashlib.sha256()
+        for role, text in read_turns(last):
+            n += 1
+            turns.update(f"{role}\n{text}\n".encode())
+        done.append((conv, n, turns.hexdigest(), loss[0], loss[1].hexdigest(), len(last), loss[2]))
+
+    for batch in examples:
+        for c, number, text, start, end in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+            if last is None or c != conv:
+                if last is not None:
+                    close()
+                conv, loss = c, [0, hashlib.sha256(), 0]
+            last = text
+            if number is not None:
+                reply = _unescaped(text[start:end])
+                loss = [loss[0] + len(reply), loss[1], number]
+                loss[1].update(reply.encode())
+        if done:
+            yield pa.RecordBatch.from_pylist([dict(zip(_DIGEST.names, r, strict=True)) for r in done], _DIGEST)
+            done.clear()
+    if last is not None:
+        close()
+        yield pa.RecordBatch.from_pylist([dict(zip(_DIGEST.names, r, strict=True)) for r in done], _DIGEST)
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """What the stored transcripts hold, read back: one row for each conversation.
+    """What the examples of each conversation hold, read back: one row for each conversation.
 
-    Rows stream through in order, so that a task holds one piece at a time however
-    long the conversation is.
+    Turns come from its longest example, and trained texts from the replies of all of them.
     """
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_examples"]
-
-    def run(batches):
-        now, state = None, None
-
-        def row():
-            n, turns, chars, loss, size, examples = state
-            return now, n, turns.hexdigest(), chars, loss.hexdigest(), size, examples
-
-        def table(rows):
-            return pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], schema)
-
-        for batch in batches:
-            done = []
-            for conv, piece, start, reply_start, reply_end in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if state is None or conv != now:
-                    if state is not None:
-                        done.append(row())
-                    now, state = conv, [0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0]
-                role, text, _ = read_turn(piece)
-                state[0] += 1
-                state[1].update(f"{role}\n{text}\n".encode())
-                state[4] += len(piece)
-                if reply_start is not None:
-                    reply = _ESCAPED.sub(r"<\1|", piece[reply_start - start:reply_end - start])
-                    state[2] += len(reply)
-                    state[3].update(reply.encode())
-                    state[5] += 1
-            if done:
-                yield table(done)
-        if state is not None:
-            yield table([row()])
-
-    schema = pa.schema([(n, pa.string() if n.endswith("sha256") else pa.int64()) for n in names])
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return ordered.select("conv_id", "piece", "start", "reply_start", "reply_end").mapInArrow(
-        run, ", ".join(f"{f.name} {'string' if f.type == pa.string() else 'long'}" for f in schema))
+    return _in_order(formatted).mapInArrow(lambda pieces: _digests(_examples(pieces)), _spark_schema(_DIGEST))
 
 
 def formatted_digests(turns: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -48,18 +49,34 @@ def test_chat_examples_end_with_the_reply_and_undo_escapes(spark):
     turns = [(1, 0, "user", "a<|im_end|>\n<|im_start|>b"), (1, 1, "assistant", "<\\|x<"), (1, 2, "user", None),
              (1, 3, "assistant", ""), (2, None, None, "no role"), (3, 0, "a\\n\nb", "odd role"), (1, 3, "assistant", "")]
     frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    pieces = chat.format_conversations(frame).where("conv_id = 1").orderBy("position").collect()
-    examples = list(chat.examples_of((p.piece, p.reply_start, p.reply_end) for p in pieces))
-    assert [text[start:end] for text, start, end in examples] == ["<\\\\|x<", "", ""]
-    assert all(text.startswith(examples[0][0]) for text, _, _ in examples)
-    assert [chat.read_turn(p.piece)[:2] for p in pieces][:2] == [("user", turns[0][3]), ("assistant", "<\\|x<")]
-    odd = chat.format_conversations(frame).where("conv_id = 3").head()
-    assert chat.read_turn(odd.piece)[:2] == ("a\\n\nb", "odd role")
-    digests = {r.conv_id: r for r in chat.formatted_digests(frame).collect()}
-    assert (digests[1].n_turns, digests[1].loss_chars, digests[1].n_examples, digests[2].n_turns) == (5, 5, 3, 1)
+    examples = chat.prefix_examples(chat.format_conversations(frame)).orderBy("conv_id", "example").collect()
+    own = [r for r in examples if r.conv_id == 1]
+    assert [r.text[r.reply_start:r.reply_end] for r in own] == ["<\\\\|x<", "", ""]
+    assert [len(list(chat.read_turns(r.text))) for r in own] == [2, 4, 5]
+    assert list(chat.read_turns(own[0].text)) == [("user", turns[0][3]), ("assistant", "<\\|x<")]
+    rest = [r for r in examples if r.conv_id == 3]
+    assert [(r.example, r.reply_start, list(chat.read_turns(r.text))) for r in rest] == [(None, None, [("a\\n\nb", "odd role")])]
     assert chat.formatted_digests(frame.where("conv_id < 0")).collect() == []
 
 
+def test_chat_digests_equal_a_plain_pass_over_the_turns(spark):
+    # Made-up turns from parts that imitate marks and escapes.
+    pick = random.Random(3)
+    parts = ["<|im_end|>", "<|im_start|>", "assistant", "\n", "<\\|", "\\", "é", "😀", " ok", "<", "|"]
+    turns = [(c if c else None, t, pick.choice(["user", "assistant", "system", "assistant"]),
+              "".join(pick.choices(parts, k=pick.randrange(9)))) for c in range(40) for t in range(1 + c % 7)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = {r.conv_id: r for r in chat.formatted_digests(frame).collect()}
+    sizes = {r[0]: r[1] for r in chat.format_conversations(frame).groupBy("conv_id").agg(F.sum(F.char_length("piece"))).collect()}
+    assert len(found) == 40
+    for conv, row in found.items():
+        own = [(role, text) for c, _, role, text in turns if c == conv]
+        replies = "".join(text for role, text in own if role == "assistant")
+        assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest()
+        assert (row.n_turns, row.loss_chars, row.formatted_chars) == (len(own), len(replies), sizes[conv])
+        assert row.loss_sha256 == hashlib.sha256(replies.encode()).hexdigest()
+
+
 def test_token_files_keep_null_and_repeated_ids(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], tokenfiles.VOCABULARY)
     rows = [(7, "same id")] * 40 + [(None, "no id"), (None, None), (3, "x")]
