@@ -10,20 +10,23 @@
 * ``upsert_current_reports`` / ``update_report_history`` -- the stored
   current-report and version-history tables, merged with new deliveries.
 
-Every stored output is published atomically (see ``kerbside.sources.results``).
+Results are published atomically (see ``kerbside.sources.results``); the stored report tables
+take in new deliveries folder by folder (see ``kerbside.sources.merged``).
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.reports import latest_deliveries
 from kerbside.plans import core
 from kerbside.plans.timeline import crash_summary, report_history, units_with_crash_month
-from kerbside.session import output_root
+from kerbside.session import checkpoint_dir, output_root
 from kerbside.sources.extract import EXTRACT_TABLES, Extract
+from kerbside.sources.merged import MergedTable
 from kerbside.sources.results import (
     HadoopFiles,
     publish,
@@ -72,9 +75,9 @@ def run_report(spark: SparkSession, data_dir: str, target: str, resume: bool = F
                fmt: str = "parquet", files: dict[str, str] | None = None, **csv_options) -> DataFrame:
     """Write the ten analyses as ``target/sol1`` .. ``target/sol10``.
 
-    All six tables are checked before anything is written.  The three that the
-    analyses read are loaded once and kept in memory, spilling to disk; blocks
-    lost with an executor are read from the source again.
+    All six tables are checked before anything is written.  Each analysis scans only
+    the columns that it needs.  CSV files can't be read by column, so the three tables
+    that the analyses read are first stored as Parquet in the shared checkpoint folder.
 
     Each output is published only when complete, together with a digest of the
     input files.  With ``resume=True`` a restarted run keeps the outputs that
@@ -86,21 +89,17 @@ def run_report(spark: SparkSession, data_dir: str, target: str, resume: bool = F
     for name in EXTRACT_TABLES:
         extract.table(name)
     source = report_source(extract)
-    kept = []
-    for name in ("crash_persons", "crash_units", "unit_charges"):
-        df = extract.table(name).persist(StorageLevel.MEMORY_AND_DISK)
-        setattr(extract, name, df)
-        kept.append(df)
+    if fmt == "csv":
+        base = f"{checkpoint_dir(spark)}/extract-{uuid.uuid4().hex}"
+        for name in ("crash_persons", "crash_units", "unit_charges"):
+            extract.table(name).write.parquet(f"{base}/{name}")
+            setattr(extract, name, spark.read.parquet(f"{base}/{name}"))
     rows = []
-    try:
-        for name, df in core.analyses(extract):
-            path = f"{target.rstrip('/')}/{name}"
-            same = resume and published_source(spark, path) == source
-            done = published_row_count(spark, path) if same else None
-            rows.append((name, done if done is not None else publish_csv(df, path, source=source)))
-    finally:
-        for df in kept:
-            df.unpersist()
+    for name, df in core.analyses(extract):
+        path = f"{target.rstrip('/')}/{name}"
+        same = resume and published_source(spark, path) == source
+        done = published_row_count(spark, path) if same else None
+        rows.append((name, done if done is not None else publish_csv(df, path, source=source)))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
@@ -140,7 +139,8 @@ def write_units_by_month(units: DataFrame, reports: DataFrame, path: str) -> Dat
     overwrite), so re-running on a correction batch leaves other months
     untouched.  The counts are read back from what is stored.
     """
-    rows = units_with_crash_month(units, reports)
+    # Rebalancing gives a month few files, and a very full one several tasks.
+    rows = units_with_crash_month(units, reports).hint("rebalance", F.col("crash_month"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("crash_month").parquet(path))
     schema = units.schema.add("crash_month", "string")
@@ -167,28 +167,22 @@ def crash_summary_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    if published_row_count(spark, path) is None:
-        return None
-    return spark.read.parquet(path)
-
-
 def upsert_current_reports(spark: SparkSession, deliveries: DataFrame, target: str) -> DataFrame:
     """Merge deliveries into the stored report tables under ``target``.
 
-    ``target/latest`` keeps the winning delivery of every crash, VOID ones
+    ``target/latest_reports`` keeps the winning delivery of every crash, VOID ones
     included, so a late-arriving older version can never bring a withdrawn
-    crash back; ``target/current`` is the same without VOID crashes.  The
+    crash back; ``target/current_reports`` is the same without VOID crashes.  The
     winner depends only on the delivery values, so applying deliveries
-    again, or in another order, leaves both tables unchanged.
+    again, or in another order, leaves the rows of both tables unchanged.  Only
+    the folders that hold a delivered crash are read and written.
     """
-    latest_path, current_path = f"{target}/latest", f"{target}/current"
-    previous = _stored(spark, latest_path)
-    merged = deliveries if previous is None else previous.unionByName(deliveries)
-    publish(latest_deliveries(merged), latest_path)
-    latest = spark.read.parquet(latest_path)
-    publish(latest.where(F.col("RPT_STATUS") != "VOID"), current_path)
-    return spark.read.parquet(current_path)
+    latest = MergedTable(spark, f"{target}/latest_reports", deliveries.schema, "CRASH_ID")
+    current = MergedTable(spark, f"{target}/current_reports", deliveries.schema, "CRASH_ID", latest.folders)
+    folders = latest.merge(deliveries, latest_deliveries)
+    if folders:
+        current.replace(latest.rows_in(folders).where(F.col("RPT_STATUS") != "VOID"), folders)
+    return current.read()
 
 
 def crash_reports_current_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,20 +196,21 @@ def update_report_history(spark: SparkSession, deliveries: DataFrame, path: str)
 
     Stored versions are turned back into deliveries and combined with the
     new ones, so a newly arrived version closes the validity interval of the
-    previous one and re-applied deliveries change nothing.
+    previous one and re-applied deliveries change nothing.  Only the folders that
+    hold a delivered crash are read and written.
     """
-    previous = _stored(spark, path)
     columns = ["CRASH_ID", "REPORT_VERSION", "REPORT_SEQ", "RPT_STATUS", "CRASH_SEV_ID",
                "TOT_DEATH_CNT", "RECEIVED_TS"]
-    merged = deliveries.select(*columns)
-    if previous is not None:
-        merged = previous.select(*columns[:-1], F.col("valid_from").alias("RECEIVED_TS")
-                                 ).unionByName(merged)
-    publish(report_history(merged), path)
-    return spark.read.parquet(path)
+    new = deliveries.select(*columns)
+    history = MergedTable(spark, path, report_history(new).schema, "CRASH_ID")
+    folders = history.folders_of(new)
+    if folders:
+        known = history.rows_in(folders).withColumnRenamed("valid_from", "RECEIVED_TS").select(*columns)
+        history.replace(report_history(known.unionByName(new)), folders)
+    return history.read()
 
 
 def crash_reports_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the stored report version history."""
     return update_report_history(spark, Extract(spark, data_dir).reports,
-                                 f"{output_root(spark)}/crash_reports/history")
+                                 f"{output_root(spark)}/crash_reports/report_history")

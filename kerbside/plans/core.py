@@ -343,18 +343,13 @@ LIMIT 10
 """
 
 
-def speeding_makes(charges: DataFrame, persons: DataFrame, units: DataFrame,
-                   states_k: int = 25, colors_k: int = 10,
-                   charge_text: str = "SPEED",
-                   license_type: str = "DRIVER LICENSE") -> DataFrame:
-    """Makes of speeding-charge matches, one row per charge-person-unit triple.
+def _speeding_sides(charges: DataFrame, persons: DataFrame, units: DataFrame,
+                    states_k: int, colors_k: int, charge_text: str,
+                    license_type: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The charges, persons and units that can meet in a speeding match.
 
-    Charges containing ``charge_text`` meet persons holding exactly
-    ``license_type`` and then units, all on the unit key.  Only persons
-    licensed in one of the top ``states_k`` states and units of one of the
-    top ``colors_k`` colours qualify; both lists are top-k results and are
-    broadcast, and they are applied to each side before the joins so the
-    fan-out happens on already restricted rows.
+    Both lists are top-k results and are broadcast, and they are applied to each
+    side before the joins so the fan-out happens on already restricted rows.
     """
     states = top_license_states(persons, states_k)
     colors = top_licensed_colors(persons, units, colors_k)
@@ -365,11 +360,45 @@ def speeding_makes(charges: DataFrame, persons: DataFrame, units: DataFrame,
         "DRVR_LIC_STATE_ID", states).select(*UNIT_KEY)
     coloured = keep_top_values(units.select(*UNIT_KEY, "VEH_COLOR_ID", "VEH_MAKE_ID"),
                                "VEH_COLOR_ID", colors).select(*UNIT_KEY, "VEH_MAKE_ID")
+    return speeding, licensed, coloured
+
+
+def speeding_makes(charges: DataFrame, persons: DataFrame, units: DataFrame,
+                   states_k: int = 25, colors_k: int = 10,
+                   charge_text: str = "SPEED",
+                   license_type: str = "DRIVER LICENSE") -> DataFrame:
+    """Makes of speeding-charge matches, one row per charge-person-unit triple.
+
+    Charges containing ``charge_text`` meet persons holding exactly
+    ``license_type`` and then units, all on the unit key.  Only persons
+    licensed in one of the top ``states_k`` states and units of one of the
+    top ``colors_k`` colours qualify.
+    """
+    speeding, licensed, coloured = _speeding_sides(
+        charges, persons, units, states_k, colors_k, charge_text, license_type)
     return (speeding.join(licensed, list(UNIT_KEY))
             .join(coloured, list(UNIT_KEY))
             .select("VEH_MAKE_ID"))
 
 
+def speeding_make_counts(charges: DataFrame, persons: DataFrame, units: DataFrame,
+                         states_k: int = 25, colors_k: int = 10,
+                         charge_text: str = "SPEED",
+                         license_type: str = "DRIVER LICENSE") -> DataFrame:
+    """(VEH_MAKE_ID, speeding_count): how often ``speeding_makes`` gives each make.
+
+    Every side is counted by unit key first and the counts are multiplied, so
+    no match is ever built.
+    """
+    speeding, licensed, coloured = _speeding_sides(
+        charges, persons, units, states_k, colors_k, charge_text, license_type)
+    matches = (speeding.groupBy(*UNIT_KEY).agg(F.count("*").alias("_charges"))
+               .join(licensed.groupBy(*UNIT_KEY).agg(F.count("*").alias("_persons")), list(UNIT_KEY))
+               .join(coloured.groupBy(*UNIT_KEY, "VEH_MAKE_ID").agg(F.count("*").alias("_units")), list(UNIT_KEY)))
+    return matches.groupBy("VEH_MAKE_ID").agg(
+        F.sum(F.col("_charges") * F.col("_persons") * F.col("_units")).alias("speeding_count"))
+
+
 SPEEDING_MAKES_SQL = f"""
 WITH states AS ({TOP_LICENSE_STATES_SQL}),
 colors AS ({TOP_LICENSED_COLORS_SQL})

@@ -132,9 +132,7 @@ WHERE contains(FIN_RESP_TYPE_ID, 'INSURANCE') AND (l1 > 4 OR l2 > 4)
 def top_speeding_makes(charges: DataFrame, persons: DataFrame, units: DataFrame,
                        k: int = 5) -> DataFrame:
     """Top ``k`` non-NULL makes by speeding matches (see ``speeding_makes``)."""
-    matches = core.speeding_makes(charges, persons, units)
-    counts = (matches.where(F.col("VEH_MAKE_ID").isNotNull())
-              .groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("speeding_count")))
+    counts = core.speeding_make_counts(charges, persons, units).where(F.col("VEH_MAKE_ID").isNotNull())
     return counts.orderBy(*desc_then_asc("speeding_count", "VEH_MAKE_ID")).limit(k)
 
 

@@ -102,6 +102,15 @@ class HadoopFiles:
             return []
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
+    def list_files(self, name: str) -> list[str]:
+        """Names of the files in the folder ``name``, but for hidden ones (empty if it does not exist)."""
+        p = self.path(name)
+        fs = self.fs(p)
+        if not fs.exists(p):
+            return []
+        names = [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isFile()]
+        return sorted(n for n in names if n[0] not in "._")
+
     def fingerprint(self, names: list[str]) -> str:
         """A digest of the names, sizes and times of all files at or below ``names``."""
         found = []
