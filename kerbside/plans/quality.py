@@ -18,7 +18,7 @@ from kerbside.functions.labels import damage_level
 from kerbside.functions.numbers import DIGITS_ONLY, is_decimal_numeral, lenient_double, lenient_int
 from kerbside.operators.relational import UNIT_KEY, column_fill_counts
 from kerbside.plans.sqlparts import sql_level
-from kerbside.session import computed_once, output_root
+from kerbside.session import output_root
 from kerbside.sources.configured import configured_extract
 from kerbside.sources.extract import EXTRACT_TABLES, REPORTS_TABLE, Extract
 from kerbside.sources.results import publish
@@ -52,19 +52,20 @@ def expand_copies(df: DataFrame, count: F.Column, chunk: int = 100_000) -> DataF
 
 # --- validation with quarantine -------------------------------------------------------
 
-def _split(survivors: DataFrame, reason: F.Column, key: list[str],
-           helpers: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """Per-row statuses, and all-column rows with their reason."""
-    judged = survivors.withColumn("reason", reason).drop(*helpers)
+def _judged(survivors: DataFrame, reason: F.Column, helper: str) -> DataFrame:
+    """Every row with all its columns and the reason against it, copies as REPEATED_ROW."""
+    judged = survivors.withColumn("reason", reason).drop(helper)
     repeats = expand_copies(judged.where(F.col(COPIES) > 1), F.col(COPIES) - 1).withColumn(
         "reason", F.lit("REPEATED_ROW"))
-    rows = judged.unionByName(repeats)
-    return _statuses(rows, key), rows
+    return judged.unionByName(repeats).drop(COPIES)
+
+
+def _status() -> F.Column:
+    return F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
 
 
 def _statuses(rows: DataFrame, key) -> DataFrame:
-    status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
-    return rows.select(*key, status.alias("status"), "reason")
+    return rows.select(*key, _status().alias("status"), "reason")
 
 
 def validate_persons(persons: DataFrame, units: DataFrame) -> DataFrame:
@@ -74,19 +75,18 @@ def validate_persons(persons: DataFrame, units: DataFrame) -> DataFrame:
     no unit row has the person's unit key; DEATH_CNT_INVALID when DEATH_CNT
     is present but not a numeral of integer value 0 or 1.
     """
-    statuses, _ = _validated_persons(persons, units)
-    return statuses
+    return _statuses(judged_persons(persons, units), ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"])
 
 
-def _validated_persons(persons: DataFrame, units: DataFrame):
+def judged_persons(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Every person row, all columns, with the ``reason`` of ``validate_persons``."""
     unit_keys = units.select(*UNIT_KEY).distinct().withColumn("_unit", F.lit(True))
     survivors = group_copies(persons).join(unit_keys, list(UNIT_KEY), "left")
     death = lenient_int("DEATH_CNT")
     reason = (F.when(F.col("_unit").isNull(), "UNIT_MISSING")
               .when(F.col("DEATH_CNT").isNotNull()
                     & ~F.coalesce(death.isin(0, 1), F.lit(False)), "DEATH_CNT_INVALID"))
-    statuses, rows = _split(survivors, reason, ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"], ("_unit",))
-    return statuses, rows.drop(COPIES)
+    return _judged(survivors, reason, "_unit")
 
 
 def validate_units(units: DataFrame) -> DataFrame:
@@ -96,11 +96,11 @@ def validate_units(units: DataFrame) -> DataFrame:
     key also appears on a differing row; COUNT_INVALID when TOT_INJRY_CNT or
     DEATH_CNT is present but not a non-negative numeral.
     """
-    statuses, _ = _validated_units(units)
-    return statuses
+    return _statuses(judged_units(units), list(UNIT_KEY))
 
 
-def _validated_units(units: DataFrame):
+def judged_units(units: DataFrame) -> DataFrame:
+    """Every unit row, all columns, with the ``reason`` of ``validate_units``."""
     versions = F.count(F.lit(1)).over(Window.partitionBy(*UNIT_KEY))
     survivors = group_copies(units).withColumn("_versions", versions)
 
@@ -109,15 +109,18 @@ def _validated_units(units: DataFrame):
 
     reason = (F.when(F.col("_versions") > 1, "CONFLICTING_KEY")
               .when(bad_count("TOT_INJRY_CNT") | bad_count("DEATH_CNT"), "COUNT_INVALID"))
-    statuses, rows = _split(survivors, reason, list(UNIT_KEY), ("_versions",))
-    return statuses, rows.drop(COPIES)
+    return _judged(survivors, reason, "_versions")
 
 
-def _publish_split(spark: SparkSession, rows: DataFrame, name: str) -> None:
-    root = output_root(spark)
-    valid = rows.where(F.col("reason").isNull()).drop("reason")
-    publish(valid, f"{root}/{name}_clean")
-    publish(rows.where(F.col("reason").isNotNull()), f"{root}/{name}_quarantine")
+def store_checked(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Publish judged rows (all columns and ``reason``) at ``path`` and return every row's status.
+
+    They are written once, into two tables: ``status=valid`` holds the clean rows, in which ``reason`` is
+    NULL, and ``status=quarantined`` the others.  The statuses are read back from there.
+    """
+    judged = rows.withColumn("status", _status())
+    publish(judged, path, partition_by=("status",))
+    return rows.sparkSession.read.schema(judged.schema).parquet(path).select(*key, "status", "reason")
 
 
 def charges_orphan_check(charges: DataFrame, units: DataFrame) -> DataFrame:
@@ -359,19 +362,15 @@ def persons_validation_quarantine_job(spark: SparkSession, data_dir: str) -> Dat
     """Validate person rows once; store clean and quarantined rows separately
     and return every row's status."""
     e = Extract(spark, data_dir)
-    _, rows = _validated_persons(e.crash_persons, e.crash_units)
-    rows = computed_once(rows)
-    _publish_split(spark, rows, "crash_persons")
-    return _statuses(rows, ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"])
+    rows = judged_persons(e.crash_persons, e.crash_units)
+    return store_checked(rows, f"{output_root(spark)}/crash_persons_checked", ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"])
 
 
 def units_validation_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate unit rows once; store clean and quarantined rows separately
     and return every row's status."""
-    _, rows = _validated_units(Extract(spark, data_dir).crash_units)
-    rows = computed_once(rows)
-    _publish_split(spark, rows, "crash_units")
-    return _statuses(rows, list(UNIT_KEY))
+    rows = judged_units(Extract(spark, data_dir).crash_units)
+    return store_checked(rows, f"{output_root(spark)}/crash_units_checked", list(UNIT_KEY))
 
 
 def charges_orphan_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
