@@ -56,12 +56,13 @@ def odd() -> str:
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every crash table as a view under its name."""
+    """A DuckDB connection with every crash table of the folder as a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in ALL_TABLES:
         path = os.path.join(data_dir, f"{table}.parquet")
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
