@@ -80,6 +80,7 @@ def nearby_sums(events: DataFrame, lat: str, lon: str, moment: str, km: float, p
                .select("_lat", "_lon", "_at", "c.band", "c.cell", F.explode(F.array(slot, slot - 1)).alias("slot")))
     near = ((F.col("_at2") <= F.col("_at")) & (F.col("_at2") >= F.col("_at") - period)
             & (distance_km(F.col("_lat"), F.col("_lon"), F.col("_lat2"), F.col("_lon2")) <= km))
-    return (seeking.join(placed, ["slot", "band", "cell"]).where(near).groupBy("_lat", "_lon", "_at")
+    # Size estimates leave out that an event looks into many cells, and would have all of them broadcast.
+    return (seeking.hint("merge").join(placed, ["slot", "band", "cell"]).where(near).groupBy("_lat", "_lon", "_at")
             .agg(*(F.sum(c).alias(c) for c in sums))
             .withColumnsRenamed({"_lat": lat, "_lon": lon, "_at": moment}))

@@ -72,7 +72,7 @@ def crash_location_clusters(reports: DataFrame, km: float = 10.0, spread: float
     def around(some: DataFrame) -> DataFrame:
         """(id, near): each cell with itself and the cells around it."""
         return (some.select("id", F.explode(grid.reached(*_cell_centre(grid))).alias("c"))
-                .select("id", "c.band", "c.cell").select("id", name.alias("near")))
+                .select("id", "c.band", "c.cell").select("id", name.alias("near")).hint("merge"))
 
     sums = (around(cells).join(cells.select(F.col("id").alias("near"), "crashes"), "near")
             .groupBy("id").agg(F.sum("crashes").alias("crashes")))

@@ -10,6 +10,7 @@ import io
 import pytest
 
 from kerbside.operators import reports as report_ops
+from kerbside.operators.nearby import nearby_sums
 from kerbside.operators.skew import hot_keys, join_with_hot_keys
 from kerbside.plans import core, documented, estimates, profiles, quality, timeline
 from kerbside.sources.extract import Extract
@@ -78,3 +79,9 @@ def test_hot_keys_join_by_broadcast(spark, sf001):
     hot_branch = text.split("Union")[1] if "Union" in text else text
     assert "BroadcastHashJoin" in hot_branch
     assert "LeftSemi" in text and "LeftAnti" in text
+
+
+def test_events_seeking_others_are_not_broadcast(spark):
+    """Each event becomes many rows, one for each cell in reach, so the table may be far larger than estimated."""
+    events = spark.range(1000).selectExpr("id / 100.0D AS lat", "-97.0D AS lon", "id AS t", "1 AS n")
+    assert "BroadcastExchange" not in plan(nearby_sums(events, "lat", "lon", "t", 50.0, 20, ["n"]))
