@@ -66,6 +66,15 @@ def test_long_chain_settles_to_its_smallest_item(spark):
     assert all(got[f"r{i:03d}"] == "r000" for i in range(50))
 
 
+def test_rounds_do_not_grow_with_the_length_of_a_chain(spark):
+    # Made-up chain 0 - 80 - 79 - ... - 1, whose smallest item is farthest from the next one.
+    items = [0, *range(80, 0, -1)]
+    edges = [(i, k) for k, pair in enumerate(zip(items, items[1:])) for i in pair]
+    df = spark.createDataFrame(edges, "item long, attr long")
+    got = {tuple(r) for r in min_label_components(df, "item", "attr", max_rounds=16).collect()}
+    assert got == {(i, 0) for i in items}
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_vin_components_match_union_find(spark, request, which):
     data_dir = request.getfixturevalue(which)
