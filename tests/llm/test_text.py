@@ -9,11 +9,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kerbside.llm import chat, decontaminate, idcoder, packing, quality_rules, sharding, tokenfiles
+from kerbside.llm import chat, decontaminate, idcoder, packing, quality_rules, sharding, tokenfiles, wordtokens
 from tests.llm.conftest import words
 
 ODD = [None, "", " \n ", "One", "Don't STOP. a.b !? ,x, <|endoftext|> Été x", "the\nthe\n \nthe", words(1, 9000)]
@@ -230,3 +231,19 @@ def test_every_document_labelled_as_good_is_trusted(spark):
     ratios = quality_rules.log_ratios(quality_rules.rule_counts(docs), quality_rules.trusted_documents(labels))
     assert max(map(abs, ratios)) < 1e-9
     assert quality_rules.trusted_documents(labels).count() == 60_000
+
+
+def test_words_tokenized_together_get_the_ids_they_get_alone(monkeypatch):
+    # Made-up words, some with special tokens' strings, odd spaces or damaged UTF-8.
+    found = ["plain", "don't", "na\u00efve", "a<|endoftext|>b", "<|endoftext|>", "\u00a0", "x\u2003", "\u0301", "'s", "ab.", "\u0130\u00df", "a" * 3000]
+    found = [w.encode() for w in found] + [b"\xff\xfe", b"a\xc3"] + [b"word" + bytes([97 + k % 26, 97 + k // 26]) for k in range(600)]
+    for name, prefix in (("byte_bpe_50k.json", " "), ("word_bpe_49k.json", "")):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        plain = Tokenizer.from_file(path)
+        alone = [plain.encode(prefix + w.decode("utf-8", "replace"), add_special_tokens=False).ids for w in found[:20]]
+        table = wordtokens.WordTokens(path, prefix)
+        # New words don't go one by one to the tokenizer that splits and changes text.
+        monkeypatch.setattr(table, "tokenizer", None)
+        ids, sizes = table.look_up(pa.array(found + found[::-1], pa.binary()).dictionary_encode())
+        parts = [p.tolist() for p in np.split(ids, np.cumsum(sizes)[:-1])]
+        assert parts[:20] == alone and parts == parts[::-1]
