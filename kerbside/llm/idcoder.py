@@ -21,6 +21,8 @@ BLOCK_IDS = 1024
 _SLOTS = 1 << 10
 _WHOLE = 24
 _TABLE = 17
+# Ids below this are counted and looked up by their number instead of by sorting and searching.
+_FEW = 1 << 20
 _LEAST_TRUST = 1 << (_WHOLE - 9)
 _DIGIT = np.uint64(31)
 _LOW = np.uint64((1 << 31) - 1)
@@ -29,7 +31,12 @@ _MAGIC = b"IDR1"
 
 def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ids with frequencies of at least one that sum to ``2**_TABLE``."""
-    found, counts = np.unique(ids, return_counts=True)
+    if ids.max(initial=0) < _FEW:
+        counts = np.bincount(ids)
+        found = np.flatnonzero(counts)
+        counts = counts[found]
+    else:
+        found, counts = np.unique(ids, return_counts=True)
     if len(found) >= 1 << _TABLE:
         raise ValueError("too many distinct ids for one segment")
     if len(found) == 0:
@@ -40,38 +47,48 @@ def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Mixer:
-    """Predictions and their shares of the range, for all blocks at once."""
+    """Predictions and their shares of the range, for all blocks at once; the first row is of order 2, the other of order 1."""
 
     def __init__(self, blocks: int):
         self.row = np.arange(blocks)
-        self.slots, self.levels = self.row * _SLOTS, self.row * 4
-        self.memory = [np.zeros(blocks * _SLOTS, np.int32) for _ in range(2)]
-        self.trust = [np.full(blocks * 4, 1 << (_WHOLE - 2), np.int64) for _ in range(2)]
+        lanes = np.arange(2 * blocks).reshape(2, blocks)
+        self.slots, self.levels = lanes * _SLOTS, lanes * 4
+        self.memory = np.zeros(2 * blocks * _SLOTS, np.int32)
+        self.trust = np.full(2 * blocks * 4, 1 << (_WHOLE - 2), np.int64)
         self.last = np.zeros(blocks, np.int64)
         self.before = np.zeros(blocks, np.int64)
 
     def predict(self):
         """Shares of orders 2 and 1, at most 63/64 together; 0 means no prediction."""
-        by_last = self.last * 40503
-        self.place = [self.slots + ((by_last + self.before * 30011 + 7 >> 3) & _SLOTS - 1),
-                      self.slots + (by_last >> 3 & _SLOTS - 1)]
-        entry = [m.take(p) for m, p in zip(self.memory, self.place, strict=True)]
-        self.guess = [(e >> 2) - 1 for e in entry]
-        self.level = [self.levels + (e & 3) for e in entry]
-        self.known = [entry[0] > 0, (entry[1] > 0) & (self.guess[1] != self.guess[0])]
-        self.share = [t.take(at) for t, at in zip(self.trust, self.level, strict=True)]
-        second = self.share[0] * self.known[0]
-        first = (self.share[1] * ((1 << _WHOLE) - second) >> _WHOLE) * self.known[1]
-        return second, first
+        place = np.empty_like(self.slots)
+        np.multiply(self.last, 40503, out=place[1])
+        np.add(place[1], self.before * 30011 + 7, out=place[0])
+        place >>= 3
+        place &= _SLOTS - 1
+        place += self.slots
+        entry = self.memory.take(place)
+        self.place, self.guess, self.streak = place, (entry >> 2) - 1, entry & 3
+        self.level = self.levels + self.streak
+        self.known = entry > 0
+        self.known[1] &= self.guess[1] != self.guess[0]
+        self.share = self.trust.take(self.level)
+        second, first = self.share * self.known
+        return second, first * ((1 << _WHOLE) - second) >> _WHOLE
 
     def learn(self, ids: np.ndarray) -> None:
-        fresh = (ids + 1) << 2
-        for order in range(2):
-            hit = self.guess[order] == ids
-            level, trust = self.level[order], self.share[order]
-            goal = hit * ((1 << _WHOLE) * 7 // 8 - _LEAST_TRUST) + _LEAST_TRUST
-            self.trust[order][level] = trust + ((goal - trust) >> 4) * self.known[order]
-            self.memory[order][self.place[order]] = fresh + np.minimum((level & 3) + 1, 3) * hit
+        hit = self.guess == ids
+        change = hit * ((1 << _WHOLE) * 7 // 8 - _LEAST_TRUST)
+        change += _LEAST_TRUST
+        change -= self.share
+        change >>= 4
+        change *= self.known
+        change += self.share
+        self.trust[self.level] = change
+        self.streak += 1
+        np.minimum(self.streak, 3, out=self.streak)
+        self.streak *= hit
+        self.streak += ((ids + 1) << 2).astype(np.int32)
+        self.memory[self.place] = self.streak
         self.before, self.last = self.last, ids
 
 
@@ -83,8 +100,13 @@ def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
     table = padded.reshape(blocks, block_ids)
     found, share = _frequencies(padded)
     start_of = np.concatenate([[0], np.cumsum(share, dtype=np.int64)])
-    rank = np.searchsorted(found, table).T.copy()
     columns = table.T.copy()
+    if len(found) and found[-1] < _FEW:
+        rank_of = np.zeros(int(found[-1]) + 1, np.int64)
+        rank_of[found] = np.arange(len(found))
+        rank = rank_of.take(columns)
+    else:
+        rank = np.searchsorted(found, columns)
     mixer = _Mixer(blocks)
     low, size = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 62) - 1, np.uint64)
     digits = np.zeros((block_ids + 3, blocks), np.uint64)
@@ -93,10 +115,10 @@ def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
         second, first = mixer.predict()
         unit = ((1 << _WHOLE) - second - first) >> _TABLE
         start, width = second + first + start_of.take(at) * unit, share.take(at) * unit
-        hit = (mixer.guess[1] == now) & (first > 0)
-        start, width = np.where(hit, second, start), np.where(hit, first, width)
-        hit = (mixer.guess[0] == now) & (second > 0)
-        start, width = np.where(hit, 0, start), np.where(hit, second, width)
+        # At most one of the orders is right, since equal guesses count as one.
+        by_second, by_first = map(np.flatnonzero, (mixer.guess == now) & mixer.known)
+        start[by_first], width[by_first] = second[by_first], first[by_first]
+        start[by_second], width[by_second] = 0, second[by_second]
         step = size >> np.uint64(_WHOLE)
         low += start.astype(np.uint64) * step
         size = width.astype(np.uint64) * step
@@ -156,10 +178,9 @@ def decode(segment: bytes) -> np.ndarray:
         rank = rank_at.take(((target - both) / unit).astype(np.int64), mode="clip")
         start, width = both + start_of.take(rank) * unit, share.take(rank) * unit
         now = found.take(rank)
-        hit = target < both
-        start, width, now = np.where(hit, second, start), np.where(hit, first, width), np.where(hit, mixer.guess[1], now)
-        hit = target < second
-        start, width, now = np.where(hit, 0, start), np.where(hit, second, width), np.where(hit, mixer.guess[0], now)
+        by_first, by_second = np.flatnonzero((target < both) & (target >= second)), np.flatnonzero(target < second)
+        start[by_first], width[by_first], now[by_first] = second[by_first], first[by_first], mixer.guess[1][by_first]
+        start[by_second], width[by_second], now[by_second] = 0, second[by_second], mixer.guess[0][by_second]
         rest -= start.astype(np.uint64) * step
         size = width.astype(np.uint64) * step
         short = np.flatnonzero(size <= _LOW)

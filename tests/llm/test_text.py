@@ -23,7 +23,7 @@ ODD = [None, "", " \n ", "One", "Don't STOP. a.b !? ,x, <|endoftext|> Été x",
 @pytest.mark.parametrize("n", [0, 1, 1024, 1025, 5000])
 def test_coder_round_trip(n):
     rng = np.random.default_rng(n)
-    for ids in (np.full(n, 49_000), rng.integers(0, 50_000, n), rng.zipf(1.3, n) % 900):
+    for ids in (np.full(n, 49_000), rng.integers(0, 50_000, n), rng.zipf(1.3, n) % 900, rng.integers(0, 1 << 28, n)):
         assert (idcoder.decode(idcoder.encode(ids)) == ids).all()
 
 
